@@ -21,7 +21,9 @@ from macrolens import catalog
 from macrolens.functions.columns import is_missing, ratio_pct
 
 E, S, D, M, V = "entity_id", "series_id", "observation_date", "month", "value"
-ONE_MONTH = F.expr("INTERVAL 1 MONTH")
+
+def _one_month():
+    return F.expr("INTERVAL 1 MONTH")
 
 
 def clean_values(obs: DataFrame, series: Sequence[str] | None = None,
@@ -53,7 +55,7 @@ def _month_gaps(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(M)
     stop = F.coalesce(F.add_months(F.col("_next"), -1), F.col(M))
     return (df.withColumn("_next", F.lead(M).over(w))
-            .withColumn("_m", F.explode(F.sequence(F.col(M), stop, ONE_MONTH)))
+            .withColumn("_m", F.explode(F.sequence(F.col(M), stop, _one_month())))
             .drop("_next"))
 
 

@@ -7,6 +7,7 @@ library never invents a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,11 @@ def shared_dir(spark: SparkSession) -> str:
             path = spark.sparkContext.getCheckpointDir()
         except Exception:
             path = None
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A local master runs every task on this machine, so a fresh folder
+        # here is shared by all of them; it is recorded so later jobs reuse it.
+        path = tempfile.mkdtemp(prefix="macrolens-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder "
