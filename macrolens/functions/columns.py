@@ -18,13 +18,18 @@ def is_missing(c: Column) -> Column:
 
 
 def clip(c: Column, lo: float | None, hi: float | None) -> Column:
-    """Clip to ``[lo, hi]``, keeping NULL as NULL."""
+    """Clip to ``[lo, hi]``, keeping NULL as NULL.
+
+    ``greatest``/``least`` skip NULL, so the bounds are applied only to a
+    non-NULL value; ``c`` is referenced twice at most, so a costly input
+    expression is not copied into a deep tree.
+    """
     out = c
     if lo is not None:
-        out = F.when(out < F.lit(float(lo)), F.lit(float(lo))).otherwise(out)
+        out = F.greatest(out, F.lit(float(lo)))
     if hi is not None:
-        out = F.when(out > F.lit(float(hi)), F.lit(float(hi))).otherwise(out)
-    return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(out)
+        out = F.least(out, F.lit(float(hi)))
+    return F.when(c.isNotNull(), out)
 
 
 def ratio_pct(x: Column, base: Column) -> Column:
