@@ -7,6 +7,7 @@ from macrolens.functions.columns import (
     is_missing,
     pct_change_expr,
     ratio_pct,
+    rnd,
 )
 
-__all__ = ["band", "clip", "edge_index", "is_missing", "pct_change_expr", "ratio_pct"]
+__all__ = ["band", "clip", "edge_index", "is_missing", "pct_change_expr", "ratio_pct", "rnd"]

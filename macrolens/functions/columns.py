@@ -32,6 +32,18 @@ def clip(c: Column, lo: float | None, hi: float | None) -> Column:
     return F.when(c.isNotNull(), out)
 
 
+def rnd(c, digits: int) -> Column:
+    """Round half away from zero after scaling: ``round(x * 10^d) / 10^d`` in doubles.
+
+    The scaled value is rounded as a double, so a reading just below a half
+    (such as 4.475, stored as 4.47499...) rounds down, as embedded SQL
+    engines do, rather than by its shortest decimal text.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    scale = float(10 ** digits)
+    return F.round(col * F.lit(scale), 0) / F.lit(scale)
+
+
 def ratio_pct(x: Column, base: Column) -> Column:
     """``(x / base - 1) * 100``; NULL when either side is NULL or the base is 0."""
     return (F.try_divide(x, F.when(base != 0, base)) - F.lit(1.0)) * F.lit(100.0)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrolens import catalog
-from macrolens.functions.columns import is_missing, ratio_pct
+from macrolens.functions.columns import is_missing, ratio_pct, rnd
 from macrolens.operators import aggregates, panel, windows
 from macrolens.plans import sqltext as q
 from macrolens.session import new_run_dir, read_table
@@ -485,7 +485,7 @@ def trend_mart(staged: DataFrame) -> DataFrame:
     out = staged.select(E, S, D, V, lag1.alias("value_lag_1m"), lag3.alias("value_lag_3m"),
                         lag12.alias("value_lag_12m"), avg12.alias("rolling_12m_avg"))
     def change(base: str):
-        return F.round(F.try_divide(F.col(V) - F.col(base), F.when(F.col(base) != 0, F.col(base)))
+        return rnd(F.try_divide(F.col(V) - F.col(base), F.when(F.col(base) != 0, F.col(base)))
                        * 100, 4)
     return out.select("*", change("value_lag_1m").alias("mom_pct_change"),
                       change("value_lag_12m").alias("yoy_pct_change"))

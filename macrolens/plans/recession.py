@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from macrolens import catalog
-from macrolens.functions.columns import band, ratio_pct
+from macrolens.functions.columns import band, ratio_pct, rnd
 from macrolens.operators import aggregates, panel, windows
 from macrolens.plans import sqltext as q
 from macrolens.session import read_table
@@ -99,7 +99,7 @@ def collinearity_check(spark: SparkSession, root: str) -> DataFrame:
                              F.col(f"c{i}") / F.sqrt(F.col(f"v_{a}") * F.col(f"v_{b}"))).alias("r"))
              for i, (a, b) in enumerate(pairs)]
     out = g.select(E, "n", F.explode(F.array(*parts)).alias("_p")).select(E, "n", "_p.*")
-    r = F.round("r", 3)
+    r = rnd("r", 3)
     return out.select(E, "feature_a", "feature_b", r.alias("r"),
                       F.coalesce(F.abs(r) > 0.5, F.lit(False)).alias("listed"),
                       F.coalesce(F.abs(r) > 0.8, F.lit(False)).alias("flagged"),
@@ -341,7 +341,7 @@ def recession_feature_scores(spark: SparkSession, root: str) -> DataFrame:
     """Latest complete month per entity with its probability, band and readings."""
     _, params = train_and_store(spark, root)
     scored = score_complete_rows(recession_features(spark, root), params).where("is_latest")
-    return scored.select(E, M, F.round("probability", 4).alias("probability"), "band",
+    return scored.select(E, M, rnd("probability", 4).alias("probability"), "band",
                          "t10y2y", "unrate", "fedfunds", "cpi_yoy", "gdp_yoy")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macrolens.functions.columns import band, clip, ratio_pct
+from macrolens.functions.columns import band, clip, ratio_pct, rnd
 from macrolens.operators import aggregates, fits, panel, windows
 from macrolens.plans import sqltext as q
 from macrolens.session import read_table
@@ -46,16 +46,16 @@ def sahm_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sahm_signal(c):
-    return band(F.round(c, 4), [(0.3, "clear"), (0.5, "warning")], "recession")
+    return band(rnd(c, 4), [(0.3, "clear"), (0.5, "warning")], "recession")
 
 
 def sahm_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Monthly unemployment signal with payroll momentum, flag and band."""
     p = sahm_panel(spark, root).where(F.col("sahm").isNotNull())
     return p.select(
-        E, M, F.round("sahm", 4).alias("sahm"), F.round("UNRATE", 4).alias("unrate"),
-        F.round("mom", 1).alias("payems_mom"), F.round("mom_3m", 1).alias("payems_3m"),
-        F.round("yoy", 2).alias("payems_yoy"),
+        E, M, rnd("sahm", 4).alias("sahm"), rnd("UNRATE", 4).alias("unrate"),
+        rnd("mom", 1).alias("payems_mom"), rnd("mom_3m", 1).alias("payems_3m"),
+        rnd("yoy", 2).alias("payems_yoy"),
         F.coalesce(F.col("USREC").cast("int"), F.lit(0)).alias("recession"),
         sahm_signal(F.col("sahm")).alias("signal"))
 
@@ -168,12 +168,12 @@ def taylor_rule_monitor(spark: SparkSession, root: str, neutral: float = 2.0,
     p = p.select("*", rule(F.col("pi_adjusted")).alias("taylor"),
                  rule(F.col("pi_forward")).alias("taylor_forward"))
     p = p.where(F.col("FEDFUNDS").isNotNull() & F.col("taylor").isNotNull())
-    gap = F.round(F.col("FEDFUNDS") - F.col("taylor"), 4)
+    gap = rnd(F.col("FEDFUNDS") - F.col("taylor"), 4)
     return p.select(
-        E, M, F.round("FEDFUNDS", 4).alias("actual"), F.round("taylor", 4).alias("taylor"),
-        F.round("taylor_forward", 4).alias("taylor_forward"), gap.alias("gap"),
-        F.round("cpi_yoy", 4).alias("cpi_yoy"), F.round("pi_adjusted", 4).alias("pi_adjusted"),
-        F.round("output_gap", 4).alias("output_gap"),
+        E, M, rnd("FEDFUNDS", 4).alias("actual"), rnd("taylor", 4).alias("taylor"),
+        rnd("taylor_forward", 4).alias("taylor_forward"), gap.alias("gap"),
+        rnd("cpi_yoy", 4).alias("cpi_yoy"), rnd("pi_adjusted", 4).alias("pi_adjusted"),
+        rnd("output_gap", 4).alias("output_gap"),
         F.when(gap < -0.75, "behind_curve").when(gap > 0.75, "ahead_curve")
         .otherwise("neutral").alias("band"))
 
