@@ -36,7 +36,12 @@ def sahm_panel(spark: SparkSession, root: str) -> DataFrame:
     each over full windows; payroll change, its 3-month mean and YoY % ride
     along.
     """
-    wide = panel.monthly_panel(_obs(spark, root), SAHM_SERIES)
+    return sahm_columns(_obs(spark, root))
+
+
+def sahm_columns(obs: DataFrame) -> DataFrame:
+    """The signal panel of :func:`sahm_panel` from any observation rows."""
+    wide = panel.monthly_panel(obs, SAHM_SERIES)
     avg3 = windows.rolling("UNRATE", 3, [E], M, "avg")
     min12 = windows.rolling("UNRATE", 12, [E], M, "min")
     mom = F.col("PAYEMS") - F.lag("PAYEMS", 1).over(_w())
