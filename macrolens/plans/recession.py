@@ -216,6 +216,8 @@ def fit_logistic(rows: DataFrame, features: Sequence[str] = tuple(FEATURES), c:
     table: ``feature, mean, scale, coefficient, n_rows, n_positive``.
     """
     features = list(features)
+    # The rows feed three passes (counts, scaler, L-BFGS); keep them once.
+    rows = rows.persist()
     counts = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
     n, pos = int(counts["n"]), int(counts["pos"] or 0)
     scaler = aggregates.fit_scaler(rows, features)
@@ -230,6 +232,7 @@ def fit_logistic(rows: DataFrame, features: Sequence[str] = tuple(FEATURES), c:
                             regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=tol)
     model = lr.fit(data)
+    rows.unpersist()
     coef = [float(v) for v in model.coefficients.toArray()]
     spark = rows.sparkSession
     out = [(f, vals[f][0], vals[f][1], w, n, pos) for f, w in zip(features, coef)]

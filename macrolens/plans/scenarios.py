@@ -117,13 +117,14 @@ def baseline_scenarios(spark: SparkSession, root: str) -> DataFrame:
     return st.groupBy(E).agg(*aggs)
 
 
-def history_stats(spark: SparkSession, root: str, last: int = 120, min_count: int = 36) -> DataFrame:
+def history_stats(spark: SparkSession, root: str, last: int = 120, min_count: int = 36,
+                  stationary: DataFrame | None = None) -> DataFrame:
     """Per entity and series: mean and sample deviation of its last ``last`` stationary values.
 
     One wide row per entity: ``m_<id>``, ``s_<id>`` (NULL when under
     ``min_count`` values).
     """
-    st = conditions.stationary_panel(spark, root)
+    st = stationary if stationary is not None else conditions.stationary_panel(spark, root)
     series = [s for _, s in catalog.SCENARIO_FIELDS]
     long = st.unpivot([E, M], series, "series_id", "value").where(F.col("value").isNotNull())
     rank = F.row_number().over(Window.partitionBy(E, "series_id").orderBy(F.col(M).desc()))
@@ -229,17 +230,17 @@ def salted(big: DataFrame, small: DataFrame, key: str, rows_per_task: int = 2000
 def scenario_analogues(spark: SparkSession, root: str, n: int = 5, skip_last: int = 12) -> DataFrame:
     """The ``n`` historical months of each scenario's entity nearest to it, one per year."""
     sc = valid_scenarios(spark, root)
-    st = conditions.stationary_panel(spark, root)
+    st = conditions.stationary_panel(spark, root).persist()
     series = catalog.INDICATOR_SERIES
     z = conditions.with_zscores(st, series, signed=False, clipped=False)
     complete = z.na.drop(subset=[f"z_{s}" for s in series]).select(E, M, *[f"z_{s}" for s in series])
     w_desc = Window.partitionBy(E).orderBy(F.col(M).desc())
     complete = complete.withColumn("_k", F.row_number().over(w_desc)).withColumn(
-        "_cnt", F.count(F.lit(1)).over(Window.partitionBy(E)))
+        "_cnt", F.count(F.lit(1)).over(Window.partitionBy(E))).persist()
     latest = complete.where(F.col("_k") == 1).select(E, *[F.col(f"z_{s}").alias(f"l_{s}")
                                                          for s in series])
     cands = complete.where((F.col("_cnt") <= skip_last) | (F.col("_k") > skip_last)).drop("_k", "_cnt")
-    stats = history_stats(spark, root)
+    stats = history_stats(spark, root, stationary=st)
     field_of = {s: f for f, s in catalog.SCENARIO_FIELDS}
     sz = sc.join(stats, E, "left").join(latest, E, "inner")
     zcols = []
