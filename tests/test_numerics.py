@@ -181,3 +181,18 @@ def test_trend_seasonal_recovers_a_line():
     yhat, lo, hi = forecasting.trend_seasonal(days, y, np.array([3700.0, 3730.0]))
     assert np.allclose(yhat, 10 + 0.01 * np.array([3700.0, 3730.0]), rtol=0.02)
     assert (lo <= yhat).all() and (yhat <= hi).all()
+
+
+def test_weighted_trend_seasonal_equals_the_raw_row_fit():
+    rng = np.random.default_rng(5)
+    days = np.repeat(np.arange(0, 2000, 30.0), 3)
+    y = 5 + 0.002 * days + rng.normal(size=len(days))
+    fut = np.array([2100.0, 2130.0])
+    raw = forecasting.trend_seasonal(days, y, fut)
+    df = pd.DataFrame({"d": days, "y": y}).groupby("d")["y"]
+    agg = df.agg(["count", "mean", lambda v: ((v - v.mean()) ** 2).sum()])
+    agg.columns = ["w", "m", "ss"]
+    got = forecasting.trend_seasonal(agg.index.to_numpy(), agg["m"].to_numpy(), fut,
+                                     weights=agg["w"].to_numpy(), within_ss=agg["ss"].sum())
+    for a, b in zip(raw, got):
+        assert np.allclose(a, b, rtol=1e-9, atol=1e-9)
