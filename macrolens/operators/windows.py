@@ -119,3 +119,47 @@ def window_max(c: str, keys: Sequence[str], order: str, lo: int, hi: int,
     frame = _w(keys, order).rowsBetween(lo, hi)
     size = hi - lo + 1 if need is None else need
     return F.when(F.count(F.col(c)).over(frame) >= size, F.max(F.col(c)).over(frame))
+
+
+def ranged_row_windows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                       value: str, lags: Sequence[int], mean_rows: int,
+                       partitions: int | None = None) -> DataFrame:
+    """Row lags of ``value`` and its trailing ``mean_rows``-row mean per key.
+
+    Rows are range-partitioned on ``keys + order``, so one key holding a
+    large share of all rows is split across tasks instead of landing in one.
+    Each range partition gets, per key, the ``depth`` rows that precede its
+    first row in earlier partitions (taken from the earlier partitions' last
+    ``depth`` rows per key), and the windows then run per (partition, key)
+    over those carried rows plus the partition's own.  Adds ``lag_<k>`` for
+    each lag and ``mean_<mean_rows>``.
+    """
+    spark = df.sparkSession
+    keys, order = list(keys), list(order)
+    depth = max(max(lags), mean_rows - 1)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *keys, *order)
+              .withColumn("_pid", F.spark_partition_id()).persist())
+    cols = [c for c in df.columns]
+    rows_desc = Window.partitionBy("_pid", *keys).orderBy(*[F.col(c).desc() for c in order])
+    tails = (ranged.withColumn("_r", F.row_number().over(rows_desc))
+             .where(F.col("_r") <= depth).drop("_r").withColumn("_marker", F.lit(0)))
+    markers = ranged.select("_pid", *keys).distinct().withColumn("_marker", F.lit(1))
+    seq = tails.unionByName(markers, allowMissingColumns=True)
+    # Markers sort before their partition's rows; every partition holding the
+    # key adds one marker and at least one tail row, so the 2 * depth
+    # preceding rows always hold the depth nearest earlier rows.
+    w = (Window.partitionBy(*keys).orderBy("_pid", F.col("_marker").desc(), *order)
+         .rowsBetween(-2 * depth, -1))
+    payload = F.struct(*[F.col(c) for c in cols])
+    before = F.collect_list(F.when(F.col("_marker") == 0, payload)).over(w)
+    carried = (seq.select("_pid", "_marker", before.alias("_before")).where(F.col("_marker") == 1)
+               .select("_pid", F.expr(f"slice(_before, greatest(size(_before) - {depth} + 1, 1), "
+                                      f"{depth})").alias("_before")))
+    carry_rows = (carried.select("_pid", F.explode("_before").alias("_c"))
+                  .select("_pid", "_c.*").withColumn("_carry", F.lit(True)))
+    both = ranged.withColumn("_carry", F.lit(False)).unionByName(carry_rows)
+    wk = Window.partitionBy("_pid", *keys).orderBy(*order)
+    out = both.select("*", *[F.lag(value, k).over(wk).alias(f"lag_{k}") for k in lags],
+                      F.avg(value).over(wk.rowsBetween(1 - mean_rows, 0)).alias(f"mean_{mean_rows}"))
+    return out.where(~F.col("_carry")).drop("_carry", "_pid")

@@ -478,12 +478,14 @@ def trend_mart(staged: DataFrame) -> DataFrame:
     """Row lags 1, 3, 12, a trailing 12-row mean and percent changes per series.
 
     Lags count rows, not months; rows on one date are ordered by the full row.
+    The row windows run on range partitions, so a series holding a large
+    share of the raw rows (reloads, vintages) is split across tasks.
     """
-    w = Window.partitionBy(E, S).orderBy(*TIE_ORDER)
-    lag1, lag3, lag12 = (F.lag(V, k).over(w) for k in (1, 3, 12))
-    avg12 = F.avg(V).over(w.rowsBetween(-11, 0))
-    out = staged.select(E, S, D, V, lag1.alias("value_lag_1m"), lag3.alias("value_lag_3m"),
-                        lag12.alias("value_lag_12m"), avg12.alias("rolling_12m_avg"))
+    win = windows.ranged_row_windows(staged.select(E, S, *TIE_ORDER), [E, S], TIE_ORDER, V,
+                                     (1, 3, 12), 12)
+    out = win.select(E, S, D, V, F.col("lag_1").alias("value_lag_1m"),
+                     F.col("lag_3").alias("value_lag_3m"), F.col("lag_12").alias("value_lag_12m"),
+                     F.col("mean_12").alias("rolling_12m_avg"))
     def change(base: str):
         return rnd(F.try_divide(F.col(V) - F.col(base), F.when(F.col(base) != 0, F.col(base)))
                        * 100, 4)
@@ -507,7 +509,9 @@ l AS (SELECT entity_id, series_id, observation_date, value,
   lag(value, 12) OVER w AS value_lag_12m,
   avg(value) OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS rolling_12m_avg
   FROM s WINDOW w AS (PARTITION BY entity_id, series_id
-                      ORDER BY observation_date, value, realtime_start, realtime_end, loaded_at))
+                      ORDER BY observation_date NULLS FIRST, value NULLS FIRST,
+                               realtime_start NULLS FIRST, realtime_end NULLS FIRST,
+                               loaded_at NULLS FIRST))
 SELECT *,
   round(CASE WHEN value_lag_1m <> 0 THEN (value - value_lag_1m) / value_lag_1m * 100 END, 4)
     AS mom_pct_change,

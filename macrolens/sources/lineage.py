@@ -44,21 +44,29 @@ def ancestors(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     ensure_checkpoint_dir(spark)
     step = edges.select(F.col("target_id").alias("_t"), F.col("source_id").alias("_s")).distinct()
     step = step.checkpoint()
-    seen = step.select(F.col("_t").alias("node_id"), F.col("_s").alias("ancestor_id"),
-                       F.lit(1).alias("depth")).checkpoint()
-    frontier = seen
+    frontier = step.select(F.col("_t").alias("node_id"), F.col("_s").alias("ancestor_id"),
+                           F.lit(1).alias("depth")).checkpoint()
+    rounds = [frontier]
     depth = 1
     while frontier.limit(1).count() > 0:
         if max_rounds is not None and depth >= max_rounds:
             break
         depth += 1
-        nxt = (frontier.join(step, frontier["ancestor_id"] == step["_t"])
-               .select("node_id", F.col("_s").alias("ancestor_id")).distinct()
-               .join(seen, ["node_id", "ancestor_id"], "left_anti")
-               .withColumn("depth", F.lit(depth)))
-        frontier = nxt.checkpoint()
-        seen = seen.unionByName(frontier).checkpoint()
-    return seen
+        # Everything found so far is the union of the checkpointed rounds, so
+        # no round rewrites earlier results and the plan stays shallow.
+        seen = rounds[0]
+        for r in rounds[1:]:
+            seen = seen.unionByName(r)
+        frontier = (frontier.join(step, frontier["ancestor_id"] == step["_t"])
+                    .select("node_id", F.col("_s").alias("ancestor_id")).distinct()
+                    .join(seen.select("node_id", "ancestor_id"), ["node_id", "ancestor_id"],
+                          "left_anti")
+                    .withColumn("depth", F.lit(depth))).checkpoint()
+        rounds.append(frontier)
+    out = rounds[0]
+    for r in rounds[1:]:
+        out = out.unionByName(r)
+    return out
 
 
 def lineage_ancestors(spark: SparkSession, root: str) -> DataFrame:

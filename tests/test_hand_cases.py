@@ -177,3 +177,22 @@ def test_latest_readings_stream_handles_late_rows_and_restart(spark):
     latest.run_latest_readings(spark, src, spark.createDataFrame([], schema).schema, table, ckpt)
     got = {(r.series_id, r.as_of, r.value) for r in latest.read_latest(spark, table).collect()}
     assert got == {("X", d2, 3.0), ("Y", d1, 5.0)}
+
+
+def test_ranged_row_windows_match_one_window_per_key(spark):
+    # Made-up series: one key with many rows and repeated dates, two small keys.
+    rows = [(1, "HOT", dt.date(2000, 1, 1) + dt.timedelta(days=i // 3), float(i % 7))
+            for i in range(900)]
+    rows += [(2, "A", dt.date(2001, 1, i + 1), float(i)) for i in range(5)]
+    rows += [(3, "B", dt.date(2002, 1, 1), 1.0)]
+    df = spark.createDataFrame(rows, "entity_id long, series_id string, d date, v double")
+    got = windows.ranged_row_windows(df, ["entity_id", "series_id"], ["d", "v"], "v",
+                                     (1, 3, 12), 12, partitions=7).toPandas()
+    w = "PARTITION BY entity_id, series_id ORDER BY d, v"
+    df.createOrReplaceTempView("ranged_rows")
+    want = spark.sql(f"""SELECT *, lag(v, 1) OVER ({w}) AS lag_1, lag(v, 3) OVER ({w}) AS lag_3,
+        lag(v, 12) OVER ({w}) AS lag_12,
+        avg(v) OVER ({w} ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS mean_12
+        FROM ranged_rows""").toPandas()
+    from tests.support import assert_frames_match
+    assert_frames_match(got, want)

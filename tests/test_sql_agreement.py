@@ -28,6 +28,7 @@ CASES = [
     (panels.flag_intervals, panels.FLAG_INTERVALS_SQL),
     (panels.threshold_crossings, panels.THRESHOLD_CROSSINGS_SQL),
     (panels.recession_target, panels.RECESSION_TARGET_SQL),
+    (panels.build_trend_mart, panels.BUILD_TREND_MART_SQL),
     (conditions.rolling_zscores, conditions.ROLLING_ZSCORES_SQL),
     (conditions.category_scores, conditions.CATEGORY_SCORES_SQL),
     (conditions.conditions_index_history, conditions.CONDITIONS_INDEX_HISTORY_SQL),
@@ -61,7 +62,7 @@ def test_small_tables(spark, root, fn, sql):
     check_against_sql(fn(spark, root), sql, root, rtol=1e-6, atol=1e-6)
 
 
-ODD = ["monthly_panel", "latest_readings", "conditions_index_history", "sahm_monitor",
+ODD = ["build_trend_mart", "monthly_panel", "latest_readings", "conditions_index_history", "sahm_monitor",
        "recession_features", "scenario_conditions", "drift_report", "lineage_ancestors",
        "series_catalog_coverage", "list_series"]
 
@@ -83,3 +84,25 @@ def test_result_does_not_depend_on_partition_count(spark, root):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     from tests.support import assert_frames_match
     assert_frames_match(one, many)
+
+
+def test_approx_history_percentile_is_within_one_point(spark, root):
+    from tests.support import duck
+    got = panels.approx_history_percentile(spark, root).toPandas().set_index(
+        ["entity_id", "series_id"])
+    exact = duck(root).execute("""
+        WITH r AS (SELECT * FROM observations WHERE value IS NOT NULL AND NOT isnan(value)
+                   AND observation_date >= DATE '1990-01-01'),
+        l AS (SELECT entity_id, series_id, max(observation_date) AS d FROM r GROUP BY ALL),
+        v AS (SELECT r.entity_id, r.series_id, avg(value) AS latest FROM r JOIN l
+              ON r.entity_id = l.entity_id AND r.series_id = l.series_id AND r.observation_date = l.d
+              GROUP BY ALL)
+        SELECT r.entity_id, r.series_id, count(*) AS n,
+               100.0 * (count(*) FILTER (WHERE value < latest)
+                        + 0.5 * count(*) FILTER (WHERE value = latest)) / count(*) AS pct
+        FROM r JOIN v USING (entity_id, series_id) GROUP BY ALL""").df().set_index(
+        ["entity_id", "series_id"])
+    joined = got.join(exact, how="inner")
+    assert len(joined) == len(got) == len(exact)
+    assert (got["n"].reindex(exact.index) == exact["n"]).all()
+    assert (abs(joined["percentile_est"] - joined["pct"]) <= 1.0).all()
