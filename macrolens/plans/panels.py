@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from macrolens import catalog
 from macrolens.functions.columns import is_missing, ratio_pct, rnd
-from macrolens.operators import aggregates, panel, windows
+from macrolens.operators import aggregates, joins, panel, windows
 from macrolens.plans import sqltext as q
 from macrolens.session import new_run_dir, read_table
 
@@ -219,7 +219,7 @@ FROM c"""
 
 
 def approx_history_percentile(spark: SparkSession, root: str, since: str = "1990-01-01",
-                              grid: int = 1000, accuracy: int = 100000) -> DataFrame:
+                              grid: int = 1000, accuracy: int = 10000) -> DataFrame:
     """Approximate mid-rank percentile of each series' latest reading.
 
     Every stored row since ``since`` counts.  A mergeable quantile sketch per
@@ -263,26 +263,14 @@ ASOF_RIGHT = ["UNRATE", "FEDFUNDS", "CPIAUCSL", "GDP"]
 
 
 def asof_align(spark: SparkSession, root: str) -> DataFrame:
-    """Each daily spread reading with the latest monthly value of four series.
-
-    A backward as-of join: left and right rows are unioned per entity and one
-    ordered window carries each right column forward (right rows sort before
-    left rows on the same date, so a month dated that day counts).
-    """
+    """Each daily spread reading with the latest monthly value of four series."""
     obs = observations(spark, root)
     left = panel.daily_means(panel.clean_values(obs, ["T10Y2Y"])).select(
-        E, D, F.col(V).alias("t10y2y"), F.lit(1).alias("_side"))
+        E, D, F.col(V).alias("t10y2y"))
     right = panel.monthly_resample(obs, ASOF_RIGHT).where(F.col(V).isNotNull())
-    right = right.select(E, F.col(M).alias(D), F.lit(0).alias("_side"),
+    right = right.select(E, F.col(M).alias(D),
                          *[F.when(F.col(S) == s, F.col(V)).alias(s.lower()) for s in ASOF_RIGHT])
-    both = left.unionByName(right, allowMissingColumns=True)
-    w = (Window.partitionBy(E).orderBy(D, "_side")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    filled = both.select(E, D, "t10y2y", "_side",
-                         *[F.last(s.lower(), ignorenulls=True).over(w).alias(s.lower())
-                           for s in ASOF_RIGHT])
-    return filled.where(F.col("_side") == 1).select(
-        E, D, "t10y2y", "unrate", "fedfunds", "cpiaucsl", "gdp")
+    return joins.asof_join(left, right, [E], D, [s.lower() for s in ASOF_RIGHT])
 
 
 ASOF_ALIGN_SQL = "WITH " + q.resample_ctes("r", ASOF_RIGHT) + """,

@@ -196,3 +196,30 @@ def test_ranged_row_windows_match_one_window_per_key(spark):
         FROM ranged_rows""").toPandas()
     from tests.support import assert_frames_match
     assert_frames_match(got, want)
+
+
+def test_asof_join_takes_the_latest_right_value_at_or_before(spark):
+    from macrolens.operators import joins
+    left = spark.createDataFrame([(1, dt.date(2020, 1, 31)), (1, dt.date(2020, 2, 1)),
+                                  (1, dt.date(2019, 12, 1)), (2, dt.date(2020, 3, 1))],
+                                 "entity_id long, d date")
+    right = spark.createDataFrame([(1, dt.date(2020, 1, 1), 1.0, None),
+                                   (1, dt.date(2020, 2, 1), 2.0, 5.0)],
+                                  "entity_id long, d date, a double, b double")
+    got = {(r.entity_id, r.d): (r.a, r.b) for r in
+           joins.asof_join(left, right, ["entity_id"], "d", ["a", "b"]).collect()}
+    assert got == {(1, dt.date(2020, 1, 31)): (1.0, None), (1, dt.date(2020, 2, 1)): (2.0, 5.0),
+                   (1, dt.date(2019, 12, 1)): (None, None), (2, dt.date(2020, 3, 1)): (None, None)}
+
+
+def test_landed_json_files_take_ids_from_folders(spark):
+    base = tempfile.mkdtemp(prefix="landed-test-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = os.path.join(base, "entity_id=7", "series_id=unrate")
+    os.makedirs(folder)
+    # A made-up response body spread over several lines.
+    with open(os.path.join(folder, "r1.json"), "w") as fh:
+        fh.write('{\n "count": 2,\n "observations": [\n  {"date": "2020-01-01", "value": "3.5"},\n'
+                 '  {"date": "2020-02-01", "value": "."}\n ]\n}\n')
+    rows = landed.read_landed_files(spark, base).orderBy("date").collect()
+    assert [(r.entity_id, r.series_id, r.date, r.value) for r in rows] == [
+        (7, "UNRATE", "2020-01-01", "3.5"), (7, "UNRATE", "2020-02-01", ".")]

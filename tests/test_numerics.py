@@ -196,3 +196,21 @@ def test_weighted_trend_seasonal_equals_the_raw_row_fit():
                                      weights=agg["w"].to_numpy(), within_ss=agg["ss"].sum())
     for a, b in zip(raw, got):
         assert np.allclose(a, b, rtol=1e-9, atol=1e-9)
+
+
+def test_classifier_metrics_match_rank_statistic(spark):
+    # Made-up scores with ties across classes.
+    rows = [(1, 0.9), (0, 0.9), (1, 0.7), (0, 0.4), (0, 0.4), (1, 0.4), (0, 0.1), (1, 0.55)]
+    df = spark.createDataFrame(rows, "label int, p double")
+    got = recession.classifier_metrics(df, "x")
+    pos = [p for y, p in rows if y == 1]
+    neg = [p for y, p in rows if y == 0]
+    auc = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
+    assert got["auc"] == pytest.approx(auc)
+    assert got["brier"] == pytest.approx(np.mean([(p - y) ** 2 for y, p in rows]))
+    tp = sum(1 for y, p in rows if y == 1 and p >= 0.5)
+    fp = sum(1 for y, p in rows if y == 0 and p >= 0.5)
+    assert got["precision"] == pytest.approx(tp / (tp + fp))
+    assert got["recall"] == pytest.approx(tp / len(pos))
+    none = recession.classifier_metrics(df.where("label = 0"), "y")
+    assert none["auc"] is None and none["n_positive"] == 0
