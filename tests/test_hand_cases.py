@@ -5,7 +5,7 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import Row
+
 from pyspark.sql import functions as F
 
 from macrolens.functions.columns import rnd

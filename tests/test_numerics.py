@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
+
 
 from macrolens.functions.stats import betainc, f_test_p, pearson_p
 from macrolens.operators import fits, forecasting
