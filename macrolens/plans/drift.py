@@ -111,7 +111,7 @@ def drift_report(spark: SparkSession, root: str, threshold: float = 0.25) -> Dat
         rnd("cur_std", 4).alias("cur_std"), "cur_start", "cur_end")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _WINDOW_CTES = "WITH " + q.resample_ctes("r", DRIFT_SERIES) + f""",
 f AS (SELECT entity_id, series_id, month,

@@ -376,7 +376,7 @@ def bearish_flags(spark: SparkSession, root: str) -> DataFrame:
     return out.select(E, M, "_r.rule", "_r.value")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _FEATURE_CTES = "WITH " + q.panel_ctes("p", FEATURE_SERIES, span=None) + """,
 f1 AS (SELECT entity_id, month, "T10Y2Y" AS t10y2y, "T10Y2Y" - lag("T10Y2Y", 3) OVER w AS t10y2y_3m_chg,

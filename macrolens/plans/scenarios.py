@@ -289,7 +289,7 @@ def simulate_scenarios(spark: SparkSession, root: str, out: str | None = None) -
     return spark.read.parquet(path)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _VALID = ("sc AS (SELECT DISTINCT ON (scenario_id) * FROM scenarios WHERE "
           + " AND ".join(f"{f} IS NOT NULL" for f in REQUIRED) + ")")

@@ -183,7 +183,7 @@ def taylor_rule_monitor(spark: SparkSession, root: str, neutral: float = 2.0,
         .otherwise("neutral").alias("band"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _SAHM_CTES = "WITH " + q.panel_ctes("p", SAHM_SERIES) + """,
 s1 AS (SELECT *,

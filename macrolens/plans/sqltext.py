@@ -1,4 +1,4 @@
-"""Text fragments shared by the reference SQL of the analysis jobs.
+"""Text fragments shared by the SQL statements of the analysis jobs' results.
 
 The SQL is written for an embedded engine reading the same tables as views
 (``observations``, ``scenarios``, ...); it states results, not Spark plans.

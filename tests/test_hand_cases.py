@@ -46,7 +46,7 @@ def test_rounding_scales_the_double(spark):
 
 
 def test_rule_based_scenarios(spark):
-    # Inputs are the reference application's sample what-if cases (made up, not data).
+    # Sample what-if inputs with hand-computed rates and regimes (made up for the test).
     cases = [
         (1, 3.5, 3, 3, 4.3, 0.5, 5, 4, 5.75, -2.25, "Expansion"),
         (2, 8, 2, 1, 5, -1, -10, 1, 3.25, 4.75, "Tightening"),
