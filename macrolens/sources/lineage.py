@@ -85,10 +85,10 @@ WITH RECURSIVE r(node_id, ancestor_id, depth) AS (
 SELECT node_id, ancestor_id, CAST(min(depth) AS INTEGER) AS depth FROM r GROUP BY ALL"""
 
 LINEAGE_GRAPH_TABLES_SQL = """
-WITH n AS (SELECT node_id, arg_max(label, (created_at, label)) AS label,
-                  arg_max(node_type, (created_at, label)) AS node_type,
-                  arg_max(metadata, (created_at, label)) AS metadata, max(created_at) AS created_at
-           FROM lineage_nodes GROUP BY node_id),
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY node_id
+                                        ORDER BY created_at DESC, label DESC) AS k
+           FROM lineage_nodes),
+n AS (SELECT node_id, label, node_type, metadata, created_at FROM r WHERE k = 1),
 i AS (SELECT target_id AS node_id, count(*) AS n_in FROM lineage_edges GROUP BY ALL),
 o AS (SELECT source_id AS node_id, count(*) AS n_out FROM lineage_edges GROUP BY ALL)
 SELECT n.*, coalesce(i.n_in, 0) AS n_in, coalesce(o.n_out, 0) AS n_out

@@ -62,7 +62,7 @@ def test_small_tables(spark, root, fn, sql):
     check_against_sql(fn(spark, root), sql, root, rtol=1e-6, atol=1e-6)
 
 
-ODD = ["build_trend_mart", "monthly_panel", "latest_readings", "conditions_index_history", "sahm_monitor",
+ODD = ["build_trend_mart", "lineage_graph_tables", "monthly_panel", "latest_readings", "conditions_index_history", "sahm_monitor",
        "recession_features", "scenario_conditions", "drift_report", "lineage_ancestors",
        "series_catalog_coverage", "list_series"]
 
