@@ -223,3 +223,31 @@ def test_landed_json_files_take_ids_from_folders(spark):
     rows = landed.read_landed_files(spark, base).orderBy("date").collect()
     assert [(r.entity_id, r.series_id, r.date, r.value) for r in rows] == [
         (7, "UNRATE", "2020-01-01", "3.5"), (7, "UNRATE", "2020-02-01", ".")]
+
+
+def test_alert_stream_revises_on_late_rows_and_matches_batch(spark):
+    from macrolens.streaming import alerts
+    base = tempfile.mkdtemp(prefix="alert-test-", dir=spark.conf.get("spark.checkpoint.dir"))
+    schema = "entity_id long, series_id string, observation_date date, value double"
+    # Made-up unemployment path: flat, then a jump that crosses the signal threshold.
+    path = [4.0] * 14 + [4.3, 4.8, 5.2, 5.5, 5.6] + [5.6] * 5
+    days = months(len(path))
+    first = [(1, "UNRATE", d, v) for d, v in zip(days, path)]
+    # Two late readings pull month 16 down to 4.33, so the crossing moves from month 16 to 17.
+    late = [(1, "UNRATE", days[16], 3.9), (1, "UNRATE", days[16], 3.9)]
+    later = [(2, "UNRATE", d, v) for d, v in zip(days, path)]
+    src = os.path.join(base, "in")
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(src, "0"))
+    full = spark.createDataFrame([], schema).schema
+    alerts.run_sahm_alerts(spark, src + "/*", full, os.path.join(base, "t"), os.path.join(base, "c"))
+    before = {(r.entity_id, r.month) for r in alerts.read_alerts(spark, os.path.join(base, "t")).collect()}
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(os.path.join(src, "1"))
+    spark.createDataFrame(later, schema).coalesce(1).write.parquet(os.path.join(src, "2"))
+    alerts.run_sahm_alerts(spark, src + "/*", full, os.path.join(base, "t"), os.path.join(base, "c"))
+    got = {(r.entity_id, r.month, r.sahm) for r in
+           alerts.read_alerts(spark, os.path.join(base, "t")).collect()}
+    everything = spark.createDataFrame(first + late + later, schema)
+    want = {(r.entity_id, r.month, r.sahm) for r in alerts.crossings(everything).collect()}
+    assert got == want
+    assert before == {(1, days[16])}
+    assert {k[:2] for k in got if k[0] == 1} == {(1, days[17])}
