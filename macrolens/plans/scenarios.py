@@ -17,7 +17,7 @@ from macrolens import catalog
 from macrolens.functions.columns import rnd
 from macrolens.plans import conditions, recession, regimes
 from macrolens.plans import sqltext as q
-from macrolens.session import new_run_dir, read_table
+from macrolens.session import materialize, new_run_dir, read_table
 
 E, M = "entity_id", "month"
 REQUIRED = catalog.REQUIRED_SCENARIO_FIELDS
@@ -236,11 +236,14 @@ def scenario_analogues(spark: SparkSession, root: str, n: int = 5, skip_last: in
     complete = z.na.drop(subset=[f"z_{s}" for s in series]).select(E, M, *[f"z_{s}" for s in series])
     w_desc = Window.partitionBy(E).orderBy(F.col(M).desc())
     complete = complete.withColumn("_k", F.row_number().over(w_desc)).withColumn(
-        "_cnt", F.count(F.lit(1)).over(Window.partitionBy(E))).persist()
+        "_cnt", F.count(F.lit(1)).over(Window.partitionBy(E)))
+    # Written once: both the latest rows and the candidates read them.
+    complete = materialize(complete, spark, "analogue_rows")
+    stats = materialize(history_stats(spark, root, stationary=st), spark, "analogue_stats")
+    st.unpersist()
     latest = complete.where(F.col("_k") == 1).select(E, *[F.col(f"z_{s}").alias(f"l_{s}")
                                                          for s in series])
     cands = complete.where((F.col("_cnt") <= skip_last) | (F.col("_k") > skip_last)).drop("_k", "_cnt")
-    stats = history_stats(spark, root, stationary=st)
     field_of = {s: f for f, s in catalog.SCENARIO_FIELDS}
     sz = sc.join(stats, E, "left").join(latest, E, "inner")
     zcols = []
