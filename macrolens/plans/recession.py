@@ -137,25 +137,33 @@ def _vif_from_gram(g: np.ndarray, tol: float = 1e-10) -> list[float | None]:
     return out
 
 
-def variance_inflation(spark: SparkSession, root: str, min_rows: int = 13) -> DataFrame:
-    """Uncentred VIF of each feature on the other eleven, per entity.
-
-    The 78 cross-products are summed in Spark; only each entity's 12 x 12
-    Gram matrix crosses into Python for the small solves.
+def variance_inflation(spark: SparkSession, root: str, min_rows: int = 13,
+                       center: bool = False) -> DataFrame:
+    """VIF of each feature on the other eleven, per entity.
+
+    Uncentred by default (no intercept, R2 against the raw sum of squares);
+    ``center=True`` regresses with an intercept and centred R2.  The 78
+    cross-products (and 12 sums) are aggregated in Spark; only each entity's
+    12 x 12 Gram matrix crosses into Python for the small solves.
     """
     full = complete_rows(recession_features(spark, root))
-    idx = [(i, j) for i in range(len(FEATURES)) for j in range(i, len(FEATURES))]
-    g = full.groupBy(E).agg(F.count(F.lit(1)).alias("n"), *[
-        F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"g{i}_{j}") for i, j in idx])
+    k = len(FEATURES)
+    idx = [(i, j) for i in range(k) for j in range(i, k)]
+    g = full.groupBy(E).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"g{i}_{j}") for i, j in idx],
+        *[F.sum(F.col(f)).alias(f"s{i}") for i, f in enumerate(FEATURES)])
     g = g.where(F.col("n") >= min_rows)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for _, r in pdf.iterrows():
-            k = len(FEATURES)
             gm = np.zeros((k, k))
             for i, j in idx:
                 gm[i, j] = gm[j, i] = float(r[f"g{i}_{j}"])
+            if center:
+                sums = np.array([float(r[f"s{i}"]) for i in range(k)])
+                gm = gm - np.outer(sums, sums) / float(r["n"])
             for f, v in zip(FEATURES, _vif_from_gram(gm)):
                 rows.append((int(r[E]), f, v))
         return pd.DataFrame(rows, columns=[E, "feature", "vif"])

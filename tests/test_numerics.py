@@ -214,3 +214,29 @@ def test_classifier_metrics_match_rank_statistic(spark):
     assert got["recall"] == pytest.approx(tp / len(pos))
     none = recession.classifier_metrics(df.where("label = 0"), "y")
     assert none["auc"] is None and none["n_positive"] == 0
+
+
+def test_centred_variance_inflation_matches_regression_with_intercept(spark, root):
+    vif = recession.variance_inflation(spark, root, center=True).toPandas()
+    full = recession.complete_rows(recession.recession_features(spark, root)).toPandas()
+    checked = 0
+    for e, g in full.groupby("entity_id"):
+        if len(g) < 13:
+            continue
+        x = g[recession.FEATURES].to_numpy(float)
+        for i, f in enumerate(recession.FEATURES):
+            got = vif[(vif.entity_id == e) & (vif.feature == f)].vif.iloc[0]
+            xi = x[:, i] - x[:, i].mean()
+            others = np.delete(x, i, 1)
+            others = others - others.mean(0)
+            tss = (xi ** 2).sum()
+            if tss == 0:
+                assert pd.isna(got)
+                continue
+            beta = np.linalg.lstsq(others, xi, rcond=None)[0]
+            r2 = 1 - ((xi - others @ beta) ** 2).sum() / tss
+            if r2 > 1 - 1e-8:
+                continue
+            assert got == pytest.approx(round(1 / (1 - r2), 2), abs=0.02, rel=1e-6)
+            checked += 1
+    assert checked > 0
