@@ -5,9 +5,8 @@ from macrolens.functions.columns import (
     clip,
     edge_index,
     is_missing,
-    pct_change_expr,
     ratio_pct,
     rnd,
 )
 
-__all__ = ["band", "clip", "edge_index", "is_missing", "pct_change_expr", "ratio_pct", "rnd"]
+__all__ = ["band", "clip", "edge_index", "is_missing", "ratio_pct", "rnd"]

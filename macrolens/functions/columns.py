@@ -49,11 +49,6 @@ def ratio_pct(x: Column, base: Column) -> Column:
     return (F.try_divide(x, F.when(base != 0, base)) - F.lit(1.0)) * F.lit(100.0)
 
 
-def pct_change_expr(x: Column, lagged: Column) -> Column:
-    """Alias of :func:`ratio_pct` for readability at call sites."""
-    return ratio_pct(x, lagged)
-
-
 def band(c: Column, bands: Sequence[tuple[float, str]], top: str,
          null_label: str | None = None) -> Column:
     """Map a number to a label by ordered ``value < bound`` thresholds."""

@@ -55,11 +55,11 @@ def period_change(df: DataFrame, keys: Sequence[str], order: str, value: str = "
                      ratio_pct(F.col(value), earlier).alias("pct"))
 
 
-def streak(cond: Column, keys: Sequence[str], order: str) -> Column:
-    """Consecutive rows so far with ``cond`` true; 0 when false or NULL.
+def _streak_parts(cond: Column, keys: Sequence[str], order: str) -> tuple[Column, Column]:
+    """``cond`` with NULL as false, and a run id that grows at every false row.
 
-    A running count of breaks gives each run an id; the streak is the running
-    count of true rows within that run.
+    Rows of one run of true values share a run id, so a running count of
+    true rows within (keys, run id) is the streak.
     """
     truth = F.coalesce(cond, F.lit(False))
     w = _w(keys, order)
@@ -69,8 +69,8 @@ def streak(cond: Column, keys: Sequence[str], order: str) -> Column:
 
 def with_streak(df: DataFrame, cond: Column, keys: Sequence[str], order: str,
                 name: str = "streak") -> DataFrame:
-    """Add the streak column for ``cond`` (see :func:`streak`)."""
-    truth, run_id = streak(cond, keys, order)
+    """Add ``name``: consecutive rows so far with ``cond`` true; 0 when false or NULL."""
+    truth, run_id = _streak_parts(cond, keys, order)
     out = df.withColumn("_t", truth).withColumn("_run", run_id)
     w = Window.partitionBy(*keys, "_run").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (out.withColumn(name, F.sum(F.col("_t").cast("int")).over(w).cast("int"))

@@ -290,8 +290,9 @@ FROM l"""
 
 # ---------------------------------------------------------------- window statistics
 
-def _nine_panel(spark: SparkSession, root: str, span=("same")) -> DataFrame:
-    return panel.monthly_panel(observations(spark, root), NINE, span_series=span)
+def _nine_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The nine-series monthly panel, spanning each entity's months over those series."""
+    return panel.monthly_panel(observations(spark, root), NINE)
 
 
 def period_change(spark: SparkSession, root: str, n: int = 12) -> DataFrame:
