@@ -251,3 +251,16 @@ def test_alert_stream_revises_on_late_rows_and_matches_batch(spark):
     assert got == want
     assert before == {(1, days[16])}
     assert {k[:2] for k in got if k[0] == 1} == {(1, days[17])}
+
+
+def test_model_store_round_trip_and_missing_model(spark):
+    from macrolens.sources import models
+    base = tempfile.mkdtemp(prefix="models-test-", dir=spark.conf.get("spark.checkpoint.dir"))
+    params = spark.createDataFrame([("x", 1.0, 2.0, 0.5, 10, 3)],
+                                   "feature string, mean double, scale double, coefficient double, "
+                                   "n_rows long, n_positive long")
+    listed = models.store_and_verify(spark, {("m", "parameters"): params}, "v1", base).collect()
+    assert [(r.model_name, r.table_name, r.n_rows) for r in listed] == [("m", "parameters", 1)]
+    assert models.load_table(spark, "m", "v1", "parameters", base).first().coefficient == 0.5
+    with pytest.raises(models.ModelNotFound):
+        models.load_table(spark, "never-written", "v1", "parameters", base)
