@@ -264,3 +264,18 @@ def test_model_store_round_trip_and_missing_model(spark):
     assert models.load_table(spark, "m", "v1", "parameters", base).first().coefficient == 0.5
     with pytest.raises(models.ModelNotFound):
         models.load_table(spark, "never-written", "v1", "parameters", base)
+
+
+def test_salted_join_equals_the_plain_join_with_a_hot_key(spark):
+    # Made-up rows: entity 1 holds most scenarios.
+    big = spark.createDataFrame([(i, 1 if i % 5 else 2) for i in range(500)],
+                                "scenario_id long, entity_id long")
+    small = spark.createDataFrame([(e, m) for e in (1, 2, 3) for m in range(4)],
+                                  "entity_id long, month int")
+    b, s, keys = scenarios.salted(big, small, "entity_id", rows_per_task=50)
+    got = sorted(tuple(r) for r in b.join(s, keys).select("scenario_id", "entity_id", "month")
+                 .collect())
+    want = sorted(tuple(r) for r in big.join(small, "entity_id")
+                  .select("scenario_id", "entity_id", "month").collect())
+    assert got == want
+    assert s.where("entity_id = 1").count() == 4 * 8
