@@ -63,7 +63,7 @@ class WordEncoder:
     ``max_words`` distinct pieces are remembered; beyond that the memory starts anew.
     """
 
-    def __init__(self, path: str, byte_level: bool, max_words: int = 1_200_000):
+    def __init__(self, path: str, byte_level: bool, max_words: int = 500_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -113,7 +113,7 @@ class WordEncoder:
         firsts = np.concatenate([[0], np.cumsum(counts)[:-1]])
         if len(self.memory.known) > self.max_words:
             self.memory = Memory()
-        if len(self.words) > self.max_words:
+        if len(self.words) > self.max_words // 2:
             self.words = {}
         at = words.indices.to_numpy().astype(np.int64)
         values = words.dictionary
@@ -130,7 +130,8 @@ class WordEncoder:
         which = np.fromiter(map(known.__getitem__, values), np.int64, len(values))[at]
         lengths = self.memory.lengths[which]
         ends = np.cumsum(lengths)
-        places = np.repeat(self.memory.starts[which] - (ends - lengths), lengths) + np.arange(int(ends[-1]))
+        places = np.repeat(self.memory.starts[which] - (ends - lengths), lengths)
+        places += np.arange(len(places))
         return np.add.reduceat(lengths, firsts), self.memory.ids[places]
 
 
@@ -140,7 +141,7 @@ def encoder(path: str, byte_level: bool) -> WordEncoder:
     return WordEncoder(path, byte_level)
 
 
-def sliced(batch: pa.RecordBatch, column: str, most_bytes: int = 16 << 20):
+def sliced(batch: pa.RecordBatch, column: str, most_bytes: int = 6 << 20):
     """Parts of ``batch`` whose texts take about ``most_bytes`` together; a longer text stands alone."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     parts = np.cumsum(sizes) // most_bytes
