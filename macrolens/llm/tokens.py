@@ -21,7 +21,7 @@ import regex
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Pieces of Latin letters, digits and signs, on which all Unicode versions agree;
 #: the library's own pipeline takes the others, and special tokens.
-PLAIN = re.compile(r"(?!.*<\|)[\n\x21-\x7e¡-ɏ]*", re.S)
+PLAIN = re.compile(r"[\n\x21-\x7e¡-ɏ]*")
 #: How byte-level vocabularies, and those with word ends, cut a piece into words.
 BYTE_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 LOWER_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -81,7 +81,10 @@ class WordEncoder:
         return ids
 
     def _piece(self, piece: str) -> list[int]:
-        if not PLAIN.fullmatch(piece, 1 if self.byte_level and piece[:1] == " " else 0):
+        letters = piece[1:] if self.byte_level and piece[:1] == " " else piece
+        if letters.isalpha() and letters.isascii():
+            return self._word(piece if self.byte_level else piece.lower())
+        if not PLAIN.fullmatch(letters) or "<|" in letters:
             return self.tokenizer.encode(piece, add_special_tokens=False).ids
         words = BYTE_WORDS.findall(piece) if self.byte_level else LOWER_WORDS.findall(piece.lower())
         return self._word(words[0]) if len(words) == 1 else [i for w in words for i in self._word(w)]
