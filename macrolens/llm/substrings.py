@@ -28,19 +28,19 @@ CHUNK = 7
 STRETCHES = "bucket int, block int, sizes binary, many binary, text binary"
 
 
-def _ranks(keys: np.ndarray) -> np.ndarray:
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorting order of ``keys``; for each place in it, where its run of equal keys starts; and whether that run is longer than one."""
     order = np.argsort(keys)
-    up = np.empty(len(keys), np.int64)
-    up[0], up[1:] = 0, keys[order[1:]] != keys[order[:-1]]
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(up)
-    return ranks
+    new = np.append(True, keys[order[1:]] != keys[order[:-1]])
+    return order, np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0)), ~(new & np.append(new[1:], True))
 
 
 def matching_statistics(texts: list[bytes], least: int) -> np.ndarray:
     """For each position of the joined ``texts``, the length of the longest string from there, within
     its text, that also starts elsewhere.  Lengths below ``least`` may come out as less."""
     raw = np.frombuffer(b"".join(texts), np.uint8)
+    if not len(raw):
+        return np.zeros(0, np.int64)
     n, place = len(raw), np.arange(len(raw))
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     left = np.repeat(np.cumsum(sizes), sizes) - place
@@ -48,16 +48,24 @@ def matching_statistics(texts: list[bytes], least: int) -> np.ndarray:
     chunks = np.zeros(n, np.int64)
     for k in range(CHUNK):
         chunks = (chunks << 9) | np.where(left > k, shown[k:k + n], 0)
-    ranks, reach = _ranks(chunks), CHUNK
-    near = ranks if reach <= least else np.zeros(n, np.int64)  # equal where a match may be long enough
-    while reach < sizes.max(initial=0) and ranks.max() < n - 1:
-        behind = np.zeros(n, np.int64)
-        some = np.flatnonzero(left > reach)
-        behind[some] = ranks[some + reach] + 1
-        ranks = _ranks(ranks * (n + 1) + behind)
+    # Suffixes are sorted by their first bytes; those that are still equal are sorted on by the
+    # rank of what follows, which doubles the number of bytes compared.
+    order, start, tied = _grouped(chunks)
+    ranks = np.empty(n, np.int64)
+    ranks[order] = start
+    tied, reach = order[tied], CHUNK
+    near = ranks.copy() if reach <= least else np.zeros(n, np.int64)  # equal where a match may be long enough
+    while reach < sizes.max() and len(tied):
+        behind = np.where(left[tied] > reach, ranks[np.minimum(tied + reach, n - 1)] + 1, 0)
+        by, start, still = _grouped(ranks[tied] * (n + 1) + behind)
+        tied = tied[by]
+        old = ranks[tied]
+        first = np.maximum.accumulate(np.where(np.append(True, old[1:] != old[:-1]), np.arange(len(old)), 0))
+        order[old + np.arange(len(old)) - first] = tied
+        ranks[tied] = old + start - first
+        tied = tied[still]
         reach *= 2
-        near = ranks if reach <= least else near
-    order = np.argsort(ranks, kind="stable")
+        near = ranks.copy() if reach <= least else near
 
     before = np.where(np.append(0, left[:-1]) == 1, -1 - place, np.append(0, raw[:-1]))
     before[:1] = -1
