@@ -165,9 +165,3 @@ def stationary_series(obs: DataFrame) -> DataFrame:
     long = panel_long(wide.select(E, M, *order), order)
     transform = F.when(F.col(S).isin(catalog.YOY_SERIES), F.lit("yoy")).otherwise(F.lit("level"))
     return long.select(E, M, S, transform.alias("transform"), V)
-
-
-def series_presence(panel: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Per entity, whether each series has any value in the panel (``has_<id>``)."""
-    return panel.groupBy(E).agg(
-        *[F.max(F.col(s).isNotNull()).alias(f"has_{s}") for s in series])

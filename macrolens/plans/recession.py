@@ -266,10 +266,14 @@ def probability_band(c):
 
 
 def train_and_store(spark: SparkSession, root: str, version: str | None = None) -> tuple[str, DataFrame]:
-    """Fit on all labelled rows, store the parameter table, return (version, stored table)."""
-    params = fit_logistic(labelled_rows(spark, root))
+    """Fit on all labelled rows, store parameters and metrics, return (version, stored table)."""
+    rows = labelled_rows(spark, root).persist()
+    params = fit_logistic(rows)
     version = version or uuid.uuid4().hex
     models.save_table(spark, params, MODEL_NAME, version, "parameters")
+    fit = classifier_metrics(rows.withColumn("p", probability(params)), "in_sample")
+    models.save_table(spark, metrics_table(spark, [fit]), MODEL_NAME, version, "metrics")
+    rows.unpersist()
     return version, models.load_table(spark, MODEL_NAME, version, "parameters")
 
 
@@ -306,6 +310,14 @@ def classifier_metrics(scored: DataFrame, sample: str) -> dict:
     return row
 
 
+def metrics_table(spark: SparkSession, metrics: list[dict]) -> DataFrame:
+    """A row for each result of :func:`classifier_metrics`."""
+    names = ["sample", "n", "n_positive", "auc", "brier", "precision", "recall", "f1"]
+    schema = ("sample string, n long, n_positive long, auc double, brier double, "
+              "precision double, recall double, f1 double")
+    return spark.createDataFrame([tuple(r[k] for k in names) for r in metrics], schema)
+
+
 def recession_holdout_metrics(spark: SparkSession, root: str,
                               cutoff: str = "2001-01-01") -> DataFrame:
     """Out-of-sample and in-sample quality of the model fitted before ``cutoff``."""
@@ -316,11 +328,7 @@ def recession_holdout_metrics(spark: SparkSession, root: str,
     out = [classifier_metrics(scored.where(F.col("split") == "test"), "holdout"),
            classifier_metrics(scored.where(F.col("split") == "train"), "in_sample")]
     rows.unpersist()
-    schema = ("sample string, n long, n_positive long, auc double, brier double, "
-              "precision double, recall double, f1 double")
-    return spark.createDataFrame([tuple(r[k] for k in ["sample", "n", "n_positive", "auc", "brier",
-                                                       "precision", "recall", "f1"]) for r in out],
-                                 schema)
+    return metrics_table(spark, out)
 
 
 def score_complete_rows(feat: DataFrame, params) -> DataFrame:

@@ -209,8 +209,7 @@ def scenario_recession(spark: SparkSession, root: str) -> DataFrame:
         "scenario_id", "probability", "band", "reasons")
 
 
-def salted(big: DataFrame, small: DataFrame, key: str, rows_per_task: int = 20000,
-           max_salt: int = 1024) -> tuple[DataFrame, DataFrame, list[str]]:
+def salted(big: DataFrame, small: DataFrame, key: str, rows_per_task: int = 20000) -> tuple[DataFrame, DataFrame, list[str]]:
     """Split hot keys of ``big`` across tasks for a join with ``small`` on ``key``.
 
     Each key gets ``ceil(rows / rows_per_task)`` salt values from the row
@@ -219,7 +218,7 @@ def salted(big: DataFrame, small: DataFrame, key: str, rows_per_task: int = 2000
     ``big`` is spread over many tasks.  Returns both sides and the join keys.
     """
     counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_cnt"))
-    nsalt = F.least(F.greatest(F.ceil(F.col("_cnt") / rows_per_task), F.lit(1)), F.lit(max_salt))
+    nsalt = F.greatest(F.ceil(F.col("_cnt") / rows_per_task), F.lit(1))
     counts = counts.select(key, nsalt.cast("int").alias("_ns"))
     b = big.join(counts, key).withColumn(
         "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_ns")).cast("int"))
@@ -259,9 +258,10 @@ def scenario_analogues(spark: SparkSession, root: str, n: int = 5, skip_last: in
     big, small, keys = salted(sz, cands, E)
     pairs = big.join(small, keys)
     dist = F.sqrt(sum(((F.col(f"z_{s}") - F.col(f"q_{s}")) ** 2 for s in series), F.lit(0.0)))
-    pairs = pairs.select("scenario_id", E, M, dist.alias("distance")).repartition("scenario_id")
-    per_year = F.row_number().over(Window.partitionBy("scenario_id", F.year(M)).orderBy("distance", M))
-    best = pairs.withColumn("_y", per_year).where(F.col("_y") == 1)
+    pairs = pairs.select("scenario_id", E, M, dist.alias("distance"))
+    # The nearest month of each year first, combined before the shuffle, so pairs never move.
+    best = (pairs.groupBy("scenario_id", E, F.year(M).alias("_y"))
+            .agg(F.min(F.struct("distance", M)).alias("_b")).select("scenario_id", E, "_b.*"))
     rank = F.row_number().over(Window.partitionBy("scenario_id").orderBy("distance", M))
     top = best.withColumn("rank", rank.cast("int")).where(F.col("rank") <= n)
     fit = regimes.fit_regimes(spark, root)

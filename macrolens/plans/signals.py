@@ -144,7 +144,8 @@ def output_gap_panel(spark: SparkSession, root: str, lamb: float = 1600.0,
     trend = fits.hp_filter(quarters, [E], "quarter", "qgdp", lamb, min_points=min_quarters)
     joined = wide.join(trend.select(E, "quarter", "trend"),
                        [wide[E] == trend[E], qcol == trend["quarter"]], "left").drop(trend[E])
-    nq = F.count("quarter").over(Window.partitionBy(E))
+    # An entity has at most a few hundred quarters, so the set stays small.
+    nq = F.size(F.collect_set(F.when(F.col("gdp").isNotNull(), qcol)).over(Window.partitionBy(E)))
     gap = clip(F.try_divide(F.col("gdp") - F.col("trend"), F.col("trend")) * 100, -limit, limit)
     return joined.withColumn("_nq", nq).withColumn(
         "output_gap", F.when(F.col("_nq") < min_quarters, F.lit(0.0)).otherwise(gap)

@@ -1,8 +1,8 @@
 """Table access and the shared work folder.
 
 Tables live as ``<root>/<name>.parquet``.  Jobs that persist intermediate or
-final tables write under the cluster's shared ``spark.checkpoint.dir``; the
-library never invents a machine-local folder.
+final tables write under the cluster's shared ``spark.checkpoint.dir``.  Only a
+local master, where one machine is the cluster, gets a fresh folder if it has none.
 """
 
 from __future__ import annotations

@@ -10,9 +10,6 @@ from macrolens.operators.panel import clean_values
 from macrolens.session import read_table
 
 E, S, D = "entity_id", "series_id", "observation_date"
-# The catalog is a fixed list of series definitions; it is broadcast only
-# while it stays this small.
-CATALOG_BROADCAST_ROWS = 10000
 
 
 def series_catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -20,8 +17,6 @@ def series_catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
     ents = read_table(spark, root, "entities").select(E, "entity_code")
     cat = read_table(spark, root, "series_catalog").select(
         S, F.lower(F.trim("frequency")).alias("declared"))
-    if cat.count() <= CATALOG_BROADCAST_ROWS:
-        cat = F.broadcast(cat)
     grid = ents.crossJoin(cat)
     obs = read_table(spark, root, "observations")
     stats = obs.groupBy(E, S).agg(F.count(F.lit(1)).alias("n_rows"), F.min(D).alias("first_date"),

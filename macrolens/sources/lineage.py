@@ -38,7 +38,7 @@ def lineage_graph_tables(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(f"{base}/nodes")
 
 
-def ancestors(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def ancestors(edges: DataFrame) -> DataFrame:
     """All (node, ancestor, fewest steps) pairs reachable backwards along edges."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -49,8 +49,6 @@ def ancestors(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     rounds = [frontier]
     depth = 1
     while frontier.limit(1).count() > 0:
-        if max_rounds is not None and depth >= max_rounds:
-            break
         depth += 1
         # Everything found so far is the union of the checkpointed rounds, so
         # no round rewrites earlier results and the plan stays shallow.

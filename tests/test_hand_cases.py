@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from macrolens.functions.columns import rnd
 from macrolens.operators import aggregates, windows
 from macrolens.plans import scenarios
-from macrolens.sources import landed, lineage
-from macrolens.streaming import latest
+from macrolens.sources import landed, lineage, models
+from macrolens.streaming import latest, tables
 
 
 def months(n, start=dt.date(2000, 1, 1)):
@@ -45,27 +45,53 @@ def test_rounding_scales_the_double(spark):
     assert got == [4.47, 2.68, -0.13, None]
 
 
-def test_rule_based_scenarios(spark):
-    # Sample what-if inputs with hand-computed rates and regimes (made up for the test).
-    cases = [
-        (1, 3.5, 3, 3, 4.3, 0.5, 5, 4, 5.75, -2.25, "Expansion"),
-        (2, 8, 2, 1, 5, -1, -10, 1, 3.25, 4.75, "Tightening"),
-        (3, 5, 10, 2, 5, 1, 0, 2, 15.75, -10.75, "Tightening"),
-        (4, 1, 1, -4, 8, -0.5, -25, -10, -0.75, 1.75, "Recession"),
-        (5, 0.25, 1, -8, 12, 0.5, -20, -15, -2.75, 3.0, "Recession"),
-        (6, 3, 2, 3, 3.5, 1, 10, 6, 4.25, -1.25, "Expansion"),
-        (7, 4, 8, 0, 7, -1, -10, 0, 11.75, -7.75, "Tightening"),
-    ]
-    df = spark.createDataFrame(
-        [tuple(float(v) for v in c[1:8]) + (c[0],) for c in cases],
-        "fedfunds double, cpi_yoy double, gdp_yoy double, unrate double, t10y2y double, "
-        "houst_yoy double, rsxfs_yoy double, scenario_id long")
-    got = {r.scenario_id: r for r in scenarios.regime_rule(scenarios._policy(df)).collect()}
-    for c in cases:
-        r = got[c[0]]
-        assert r._taylor == pytest.approx(c[8])
-        assert r._gap == pytest.approx(c[9])
-        assert r.regime == c[10]
+@pytest.mark.parametrize("changed, regime", [
+    ({}, "Expansion"),
+    ({"cpi_yoy": 4.0, "fedfunds": 3.5}, "Expansion"),            # inflation must exceed 4
+    ({"cpi_yoy": 4.01, "fedfunds": 3.01}, "Tightening"),
+    ({"cpi_yoy": 4.01, "fedfunds": 3.0}, "Balanced"),            # nor is it an expansion any more
+    ({"fedfunds": 5.01, "t10y2y": -0.01}, "Tightening"),
+    ({"fedfunds": 5.0, "t10y2y": -0.01}, "Expansion"),
+    ({"unrate": 4.5}, "Balanced"),                               # neither below nor above 4.5
+    ({"unrate": 4.51}, "Recovery"),
+    ({"gdp_yoy": 0.49, "unrate": 5.51, "t10y2y": -0.51}, "Recession"),
+    ({"gdp_yoy": 0.49, "unrate": 5.5, "t10y2y": -0.51}, "Recovery"),  # two votes only
+    ({"gdp_yoy": 0.5, "unrate": 5.51, "t10y2y": -0.51, "rsxfs_yoy": -0.01}, "Recession"),
+])
+def test_regime_rules_at_their_edges(spark, changed, regime):
+    plain = {"fedfunds": 2.5, "cpi_yoy": 2.25, "gdp_yoy": 2.75, "unrate": 4.25, "t10y2y": 0.25, "houst_yoy": 0.0, "rsxfs_yoy": 2.5}
+    df = spark.createDataFrame([(1, *(plain | changed).values())], "scenario_id long, " + ", ".join(f"{c} double" for c in plain))
+    assert scenarios.regime_rule(df).first().regime == regime
+
+
+def test_policy_rate_at_target_is_neutral_plus_target(spark):
+    df = spark.createDataFrame([(1, 4.5, 2.0, 2.5), (2, 4.5, 3.0, 1.5)], "scenario_id long, fedfunds double, cpi_yoy double, gdp_yoy double")
+    got = {r.scenario_id: (r._taylor, r._gap) for r in scenarios._policy(df).collect()}
+    assert got == {1: (4.0, 0.5), 2: (5.0, -0.5)}
+
+
+def test_hot_keys_are_split_without_an_upper_limit(spark):
+    big = spark.range(3000).select(F.lit(1).cast("long").alias("k"), F.col("id").alias("v"))
+    small = spark.createDataFrame([(1, "x")], "k long, t string")
+    left, right, keys = scenarios.salted(big, small, "k", rows_per_task=2)
+    assert right.count() == 1500
+    assert left.join(right, keys).count() == 3000
+
+
+def test_an_empty_version_replaces_the_one_before(spark, tmp_path):
+    path = f"{tmp_path}/alerts"
+    rows = spark.createDataFrame([(1, "a")], "entity_id long, note string")
+    tables.write_version(rows, path, 0)
+    tables.write_version(rows.limit(0), path, 1)
+    assert tables.latest_version(spark, path).count() == 0
+    assert tables.latest_version(spark, path, before=1).count() == 1
+
+
+def test_a_table_changed_after_storing_is_noticed(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1.0)], "feature string, coefficient double")
+    models.save_table(spark, rows.withColumn("coefficient", F.lit(2.0)), "m", "v", "t", str(tmp_path))
+    with pytest.raises(RuntimeError):
+        models.verify_table(spark, rows, "m", "v", "t", str(tmp_path))
 
 
 def test_missing_retail_input_defaults_to_three(spark):

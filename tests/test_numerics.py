@@ -55,6 +55,15 @@ def test_hp_filter_trend_matches_numpy_per_series(spark, root):
 def test_output_gap_is_clipped_and_zero_for_short_history(spark, root):
     got = signals.output_gap(spark, root).toPandas()
     assert got["output_gap"].dropna().between(-6, 6).all()
+    quarters = got.dropna(subset=["gdp"]).groupby("entity_id")["month"].agg(lambda m: pd.to_datetime(m).dt.to_period("Q").nunique())
+    short = got[got["entity_id"].isin(quarters[quarters < 16].index)]
+    assert len(short) and (short["output_gap"] == 0).all()
+
+
+def test_constant_effect_is_not_caused_by_anything():
+    x = np.random.default_rng(0).normal(size=120)
+    for level in (0.0, 103.0):
+        assert correlation.granger_p_values(x, np.full(120, level), 6) == [1.0] * 6
 
 
 def test_logistic_fit_is_the_penalised_optimum(spark, root):
@@ -173,6 +182,12 @@ def test_holt_winters_follows_a_seasonal_trend():
     assert np.abs(yhat - want).max() < 0.05 * np.abs(y[-1])
     width = hi - yhat
     assert np.allclose(width / width[0], np.sqrt(np.arange(1, 13)))
+    noisy = y + np.random.default_rng(4).normal(size=120)
+    grid = np.array(np.meshgrid(forecasting.GRID, forecasting.SMALL_GRID, forecasting.SMALL_GRID, indexing="ij")).reshape(3, -1)
+    sse, *_, residuals = forecasting._holt_winters_sse(noisy, *grid, True)
+    errors = residuals[np.argmin(sse)]
+    yhat, lo, hi = forecasting.holt_winters(noisy, 4)
+    assert np.allclose(hi - yhat, 1.96 * errors.std(ddof=1) * np.sqrt([1, 2, 3, 4]), rtol=1e-12)
 
 
 def test_trend_seasonal_recovers_a_line():
