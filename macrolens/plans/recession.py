@@ -450,3 +450,31 @@ UNION ALL SELECT entity_id, month, 'rising_unemployment',
   WHERE unrate_3m_chg > 0.2 OR unrate_6m_chg > 0.3
 UNION ALL SELECT entity_id, month, 'tightening', fedfunds_6m_chg FROM feat WHERE fedfunds_6m_chg > 0.5
 UNION ALL SELECT entity_id, month, 'housing_slump', houst_6m_pct FROM feat WHERE houst_6m_pct < -5"""
+
+
+def usable_models(stored: DataFrame) -> DataFrame:
+    """The latest complete recession model of each entity from a table of stored models."""
+    number = lambda c: c.isNotNull() & ~F.isnan(c)
+    names = F.transform("terms", lambda t: t["feature"])
+    sound = lambda t: (t["feature"].isin(FEATURES) & number(t["mean"]) & number(t["scale"]) & number(t["coefficient"]) & (t["scale"] != 0))
+    usable = (number(F.col("intercept")) & (F.size("terms") > 0) & F.forall("terms", lambda t: F.coalesce(sound(t), F.lit(False)))
+              & (F.size(F.array_distinct(names)) == F.size("terms")))
+    return (stored.where((F.col("model_name") == MODEL_NAME) & usable).groupBy(E)
+            .agg(F.max_by(F.struct("model_id", "intercept", "terms"), F.struct("trained_at", "model_id")).alias("_m")).select(E, "_m.*"))
+
+
+def score_with_stored_model(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly recession probability of every entity from the model stored for it; nothing is fitted.
+
+    Entities without a usable model are reported with band ``unknown``.
+    """
+    models_of = usable_models(read_table(spark, root, "stored_models"))
+    value = F.create_map(*(c for f in FEATURES for c in (F.lit(f), F.col(f))))
+    z = F.aggregate("terms", F.col("intercept"), lambda sum_, t: sum_ + t["coefficient"] * (F.element_at("_x", t["feature"]) - t["mean"]) / t["scale"])
+    rows = feature_panel(spark, root).join(models_of, E, "left").withColumn("_x", value).withColumn("_p", 1 / (1 + F.exp(-z)))
+    complete = F.lit(True)
+    for f in FEATURES:
+        complete = complete & F.col(f).isNotNull()
+    rows = rows.where(F.col("_p").isNotNull() | (F.col("model_id").isNull() & complete))
+    band = F.when(F.col("model_id").isNull(), "unknown").otherwise(probability_band(F.col("_p")))
+    return rows.select(E, M, "model_id", rnd("_p", 4).alias("probability"), band.alias("band"), F.coalesce(F.col("USREC").cast("int"), F.lit(0)).alias("recession"))

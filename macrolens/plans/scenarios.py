@@ -209,6 +209,22 @@ def scenario_recession(spark: SparkSession, root: str) -> DataFrame:
         "scenario_id", "probability", "band", "reasons")
 
 
+def scenario_net_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Each scenario's recession risk in four bands, with its positive and negative signals."""
+    risk = _scenario_recession(spark, root, valid_scenarios(spark, root))
+    counts = scenario_signals(spark, root).groupBy("scenario_id").agg(
+        F.count_if(F.col("direction") == "positive").cast("int").alias("n_positive"),
+        F.count_if(F.col("direction") == "negative").cast("int").alias("n_negative"))
+    return risk.join(counts, "scenario_id").select(
+        "scenario_id", E, "probability", net_risk(F.col("probability")).alias("net_risk"), "n_positive", "n_negative")
+
+
+def net_risk(probability: Column) -> Column:
+    """High, Elevated, Moderate or Low by whole percent; NULL counts as Low."""
+    p = rnd(probability, 4)
+    return F.when(p >= 0.495, "High").when(p >= 0.245, "Elevated").when(p >= 0.095, "Moderate").otherwise("Low")
+
+
 def salted(big: DataFrame, small: DataFrame, key: str, rows_per_task: int = 20000) -> tuple[DataFrame, DataFrame, list[str]]:
     """Split hot keys of ``big`` across tasks for a join with ``small`` on ``key``.
 

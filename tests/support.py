@@ -10,7 +10,7 @@ import pandas as pd
 
 PROJECT_TABLES = [
     "observations", "entities", "series_catalog", "fetch_requests", "landed_payloads",
-    "scenarios", "lineage_nodes", "lineage_edges",
+    "scenarios", "lineage_nodes", "lineage_edges", "release_vintages",
 ]
 
 
