@@ -89,7 +89,7 @@ def fill_gaps(lengths: np.ndarray, bins: list[list[int]], size: int) -> list[lis
     return out
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, size: int = 2048, group_docs: int = 8192,
+def pack_documents(documents: DataFrame, tokenizer: str, size: int = 2048, group_docs: int = 8192, group_bytes: int = 64 << 20,
                    end_id: int = 1, byte_level: bool = False, seed: int = 0) -> DataFrame:
     """Pack the texts of ``documents`` (doc_id, text) into sequences of at most ``size`` ids.
 
@@ -97,7 +97,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 2048, group
     ids_crc32, doc_tokens, sequence_id, offset (place in the sequence) and ids (little-endian
     unsigned 32-bit).  A null or empty text is one end id.  An empty table gives no row;
     rows that share an id are packed as documents of their own.  A group gets about
-    ``group_docs`` remainders, whatever the number of documents.
+    ``group_docs`` documents or ``group_bytes`` of text, whichever is less, whatever the
+    number and length of the documents.
     """
     def cut(batches):
         codec = encoder(tokenizer, byte_level)
@@ -140,7 +141,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 2048, group
         return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    groups = max(1, -(-docs.count() // group_docs))
+    total = docs.agg(F.count("*").alias("docs"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    groups = max(1, -(-total.docs // group_docs), -(-total.bytes // group_bytes))
     pieces = docs.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, data binary")
     dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "start", F.crc32("data"), F.lit(seed)), F.lit(groups)))
     return dealt.groupBy("pack_group").applyInArrow(pack, PIECE)
