@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macrolens.functions.columns import band, clip, ratio_pct, rnd
+from macrolens.functions.columns import band, clip, is_missing, ratio_pct, rnd
 from macrolens.operators import aggregates, fits, panel, windows
 from macrolens.plans import sqltext as q
 from macrolens.session import read_table
@@ -65,6 +65,34 @@ def sahm_monitor(spark: SparkSession, root: str) -> DataFrame:
         sahm_signal(F.col("sahm")).alias("signal"))
 
 
+def realtime_sahm_signal(spark: SparkSession, root: str) -> DataFrame:
+    """The unemployment signal at each month's end from the data published by then, beside today's.
+
+    Each release of a reading holds from its day until the next release, so the readings
+    known at a month's end are a small table of their own.  Its signal looks back over
+    twelve months, plus three that a gap may be filled from; older readings are left out.
+    """
+    date, start, known = "observation_date", "realtime_start", [E, "as_of"]
+    releases = (read_table(spark, root, "release_vintages").where((F.col(S) == "UNRATE") & ~is_missing(F.col(V)))
+                .select(E, date, start, V).distinct().groupBy(E, date, start).agg(F.avg(V).alias(V)))
+    until = F.lead(start).over(Window.partitionBy(E, date).orderBy(start))
+    last = F.max(start).over(Window.partitionBy(E))
+    held = releases.repartition(E).select(
+        "*", until.isNull().alias("final"), F.trunc(start, "month").alias("_from"),
+        F.coalesce(F.add_months(F.trunc(until, "month"), -1), F.trunc(last, "month")).alias("_to"))
+    seen = held.where("_to >= _from").select(E, date, V, F.explode(F.expr("sequence(_from, _to, INTERVAL 1 MONTH)")).alias("as_of"))
+    newest = F.max(F.trunc(date, "month")).over(Window.partitionBy(*known))
+    seen = seen.withColumn("_newest", newest).where(F.trunc(date, "month") >= F.add_months("_newest", -14))
+    # A month's end of an entity takes the place of the entity: each has a panel of its own.
+    then = (sahm_columns(seen.select(F.struct(*known).alias(E), F.lit("UNRATE").alias(S), date, V))
+            .groupBy(E).agg(F.max(M).alias(M), F.max_by("sahm", M).alias("sahm"))
+            .select(f"{E}.*", M, rnd("sahm", 4).alias("realtime_sahm")).where("realtime_sahm is not null"))
+    now = sahm_columns(held.where("final").select(E, F.lit("UNRATE").alias(S), date, V)).select(E, M, rnd("sahm", 4).alias("final_sahm"))
+    return then.join(now, [E, M], "left").select(
+        E, F.last_day("as_of").alias("as_of"), M, "realtime_sahm", sahm_signal(F.col("realtime_sahm")).alias("realtime_signal"),
+        "final_sahm", sahm_signal(F.col("final_sahm")).alias("final_signal"))
+
+
 def payroll_momentum(spark: SparkSession, root: str) -> DataFrame:
     """Monthly payroll change, its 3-month mean and YoY percent, unrounded."""
     p = sahm_panel(spark, root)
@@ -233,3 +261,22 @@ SELECT e.entity_id,
   count(c.month) FILTER (WHERE c.first_recession_month IS NULL) AS n_false_positives,
   count(*) FILTER (WHERE coalesce(onset, false)) AS n_recession_onsets
 FROM e LEFT JOIN c USING (entity_id, month) GROUP BY e.entity_id"""
+
+REALTIME_SAHM_SIGNAL_SQL = """
+WITH r AS (SELECT entity_id, observation_date AS d, realtime_start AS rs, avg(DISTINCT value) AS v FROM release_vintages
+           WHERE series_id = 'UNRATE' AND value IS NOT NULL AND NOT isnan(value) GROUP BY ALL),
+a AS (SELECT entity_id, last_day(CAST(unnest(generate_series(date_trunc('month', min(rs)), date_trunc('month', max(rs)),
+        INTERVAL 1 MONTH)) AS DATE)) AS as_of FROM r GROUP BY entity_id),
+k AS (SELECT a.entity_id, as_of, d, arg_max(v, rs) AS v FROM a JOIN r ON r.entity_id = a.entity_id AND rs <= as_of GROUP BY ALL),
+m AS (SELECT entity_id, as_of, CAST(date_trunc('month', d) AS DATE) AS month, avg(v) AS v FROM k GROUP BY ALL),
+l AS (SELECT entity_id, as_of, max(month) AS month, max(as_of) OVER (PARTITION BY entity_id) AS latest FROM m GROUP BY entity_id, as_of),
+p AS (SELECT entity_id, as_of, month, as_of AS source, true AS realtime FROM l
+      UNION ALL SELECT entity_id, as_of, month, latest, false FROM l),
+g AS (SELECT p.entity_id, p.as_of, p.month, p.realtime, i, arg_max(m.v, m.month) AS v FROM p CROSS JOIN range(12) AS t(i)
+      LEFT JOIN m ON m.entity_id = p.entity_id AND m.as_of = p.source
+        AND m.month BETWEEN p.month - to_months(CAST(i + 3 AS INTEGER)) AND p.month - to_months(CAST(i AS INTEGER)) GROUP BY ALL),
+s AS (SELECT entity_id, as_of, month, realtime,
+        CASE WHEN count(v) = 12 THEN round(avg(v) FILTER (WHERE i < 3) - min(v), 4) END AS sahm FROM g GROUP BY ALL),
+b AS (SELECT *, CASE WHEN sahm >= 0.5 THEN 'recession' WHEN sahm >= 0.3 THEN 'warning' WHEN sahm IS NOT NULL THEN 'clear' END AS signal FROM s)
+SELECT x.entity_id, x.as_of, x.month, x.sahm AS realtime_sahm, x.signal AS realtime_signal, y.sahm AS final_sahm, y.signal AS final_signal
+FROM b x JOIN b y ON y.entity_id = x.entity_id AND y.as_of = x.as_of AND NOT y.realtime WHERE x.realtime AND x.sahm IS NOT NULL"""

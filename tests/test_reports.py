@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from macrolens.plans import recession, regimes, reports, scenarios
+from macrolens.plans import conditions, forecast, recession, regimes, reports, scenarios, signals
 from tests.support import check_against_sql, data_root
 
 
@@ -17,6 +17,28 @@ def test_report_agrees_with_sql(spark, name, folder):
     check_against_sql(getattr(reports, name)(spark, root), getattr(reports, f"{name.upper()}_SQL"), root, ["entity_id", "series_id"])
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job, sql, keys", [
+    (conditions.conditions_contributions, conditions.CONDITIONS_CONTRIBUTIONS_SQL, ["entity_id", "month", "series_id"]),
+    (signals.realtime_sahm_signal, signals.REALTIME_SAHM_SIGNAL_SQL, ["entity_id", "as_of"])])
+def test_monitor_agrees_with_sql(spark, job, sql, keys, folder):
+    root = data_root(folder)
+    check_against_sql(job(spark, root), sql, root, keys)
+
+
+def test_held_out_months_never_change_a_forecast(spark):
+    """A seasonal series with a gap; its held-out months differ between the two entities."""
+    months = [dt.date(y, m, 1) for y in range(2018, 2024) for m in range(1, 13) if (y, m) != (2020, 5)]
+    value = lambda k, d: 100 + 5 * math.sin(d.month / 6 * math.pi) + (k if d.year == 2023 else 0)
+    rows = [(k, "UNRATE", d, value(k, d)) for k in (0, 50) for d in months] + [(9, "UNRATE", d, 1.0) for d in months[-14:]]
+    got = forecast.comparison_rows(spark.createDataFrame(rows, "entity_id long, series_id string, month date, value double")).toPandas()
+    one, other = (got[got.entity_id == k].sort_values("ds").reset_index(drop=True) for k in (0, 50))
+    assert len(one) == len(other) == 12 and len(got) == 24
+    forecasts = [c for c in got.columns if c[:3] in ("ts_", "hw_")]
+    assert one[forecasts].equals(other[forecasts])
+    assert (one.ts_forecast - one.actual).abs().max() < 1 and (one.hw_forecast - one.actual).abs().max() < 2
+
+
 def test_transitions_skip_gaps_and_list_pairs_that_never_happen(spark):
     rows = [(1, dt.date(2020, m, 1), r) for m, r in [(1, "A"), (2, "A"), (3, "B"), (5, "A")]]
     got = regimes.transitions(spark.createDataFrame(rows, "entity_id long, month date, regime string"))
