@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import numpy as np
@@ -26,7 +27,7 @@ from macrolens import catalog
 from macrolens.functions.columns import ratio_pct, rnd
 from macrolens.operators import aggregates, panel, windows
 from macrolens.plans import sqltext as q
-from macrolens.session import read_table
+from macrolens.session import materialize, read_table
 from macrolens.sources import models
 
 E, M = "entity_id", "month"
@@ -331,6 +332,31 @@ def recession_holdout_metrics(spark: SparkSession, root: str,
     return metrics_table(spark, out)
 
 
+def recession_forecast_validation(spark: SparkSession, root: str, first_year: int = 2001, at_once: int = 4) -> DataFrame:
+    """How well the model forecasts the next twelve months when it is fitted anew each January.
+
+    The model of a year sees only months whose whole label window had ended by then, so
+    it learns nothing from the year it is judged on.  A year is left out if its training
+    months lack a class.
+    """
+    feat = recession_labels(feature_panel(spark, root), "forward").na.drop(subset=[*FEATURES, "label"])
+    rows = materialize(feat.select(E, M, F.year(M).alias("year"), *FEATURES, "label"), spark, "forecast-validation")
+    counts = rows.groupBy("year").agg(F.count("*").alias("n"), F.sum("label").alias("positive")).collect()  # a row for each calendar year
+
+    def judge(year: int) -> tuple | None:
+        known = [c for c in counts if c["year"] <= year - 2]
+        n_train = sum(c["n"] for c in known)
+        if not 0 < sum(c["positive"] for c in known) < n_train:
+            return None
+        params = fit_logistic(rows.where(F.col("year") <= year - 2)).collect()
+        found = classifier_metrics(rows.where(F.col("year") == year).withColumn("p", probability(params)), "holdout")
+        return year, n_train, found["n"], found["n_positive"], found["auc"], found["brier"]
+
+    with ThreadPoolExecutor(at_once) as pool:
+        judged = list(pool.map(judge, sorted(c["year"] for c in counts if c["year"] >= first_year)))
+    return spark.createDataFrame([r for r in judged if r], "year int, n_train long, n long, n_positive long, auc double, brier double")
+
+
 def score_complete_rows(feat: DataFrame, params) -> DataFrame:
     """Probability and band for every complete row; ``is_latest`` per entity."""
     full = feat.na.drop(subset=FEATURES)

@@ -39,6 +39,19 @@ def test_held_out_months_never_change_a_forecast(spark):
     assert (one.ts_forecast - one.actual).abs().max() < 1 and (one.hw_forecast - one.actual).abs().max() < 2
 
 
+def test_yearly_models_learn_from_ended_windows_only(spark, root):
+    """The row of one year against a fit on the months known then, ranked pair by pair."""
+    got = {r.year: r for r in recession.recession_forecast_validation(spark, root).collect()}
+    year = max(y for y, r in got.items() if r.auc is not None)
+    rows = recession.recession_labels(recession.feature_panel(spark, root), "forward").na.drop(subset=[*recession.FEATURES, "label"])
+    known = rows.where(F.col("month") < dt.date(year - 1, 1, 1))
+    scored = rows.where(F.year("month") == year).withColumn("p", recession.probability(recession.fit_logistic(known))).select("label", "p").collect()
+    pairs = [(a.p > b.p) + 0.5 * (a.p == b.p) for a in scored for b in scored if a.label > b.label]
+    assert (got[year].n_train, got[year].n) == (known.count(), len(scored))
+    assert got[year].auc == pytest.approx(sum(pairs) / len(pairs), abs=1e-6)
+    assert got[year].brier == pytest.approx(sum((r.p - r.label) ** 2 for r in scored) / len(scored), abs=1e-6)
+
+
 def test_transitions_skip_gaps_and_list_pairs_that_never_happen(spark):
     rows = [(1, dt.date(2020, m, 1), r) for m, r in [(1, "A"), (2, "A"), (3, "B"), (5, "A")]]
     got = regimes.transitions(spark.createDataFrame(rows, "entity_id long, month date, regime string"))
