@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrolens.session import read_table
+from macrolens.session import materialize, read_table
 
 #: (verdict, host, start of path); a rule covers the host and its subdomains.
 RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -59,6 +59,7 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     suffix, domain = suffix_and_domain(F.col("host"))
     rated = (outcomes.groupBy("host").agg(F.count("bad").alias("n_host"), F.count_if("bad").alias("bad_host"))
              .withColumns({"suffix": suffix, "domain": domain}))
+    rated = materialize(rated, outcomes.sparkSession, "host-outcomes")  # every level below reads it again
     total = rated.agg(F.sum("n_host").alias("n"), F.sum("bad_host").alias("bad")).first()
     n, bad = total.n or 0, total.bad or 0
     rated = rated.withColumn("mean_all", F.lit((bad + 0.5) / (n + 1)))
