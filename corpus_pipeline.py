@@ -24,7 +24,7 @@ def keep_usual_writing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates."""
     return drop_near_duplicates(docs)
 
 

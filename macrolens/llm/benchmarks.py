@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrolens.llm.identity import keyed, select_rows
 from macrolens.session import materialize, read_table
 
 
@@ -33,33 +34,37 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, shingle: int = 5,
     """Pairs of a document and an item of which it holds at least ``share`` of the distinct shingles.
 
     ``documents`` has doc_id and text, ``benchmark`` has item_id and text.  Returns doc_id,
-    item_id, n_shingles (of the item), n_shared and containment.  Null texts and items of
-    fewer than ``shingle`` words match nothing; a pair is listed once.
+    item_id, n_shingles (of the item), n_shared and containment.  Null texts, null ids and
+    items of fewer than ``shingle`` words match nothing.  Repeated items count once, an item
+    id with several texts is searched for and listed by each of them, and documents that
+    share an id are searched as one.
     """
     spark = documents.sparkSession
     hashed = lambda words: shingles(words, shingle, F.xxhash64)
     spelled = lambda words: shingles(words, shingle, lambda *w: F.concat_ws(" ", *w))
     n, largest = F.size("hashes"), F.pow(F.lit(2), F.ceil(F.log2(F.size("hashes"))))
-    items = (benchmark.select("item_id", words_of(F.col("text")).alias("words"))
-             .select("item_id", "words", F.array_sort(F.array_distinct(hashed(F.col("words")))).alias("hashes")).where(n > 0)
+    items = (benchmark.select("item_id", "text").where("item_id is not null").distinct()
+             .select("item_id", F.xxhash64("item_id", "text").alias("item"), words_of(F.col("text")).alias("words"))
+             .select("item_id", "item", "words", F.array_sort(F.array_distinct(hashed(F.col("words")))).alias("hashes")).where(n > 0)
              .withColumn("sketch", F.slice("hashes", 1, F.least(n, F.floor((1 - share) * largest + 1e-9) + 1).cast("int"))))
-    sketch = materialize(items.select("item_id", F.explode("sketch").alias("hash")), spark, "benchmark-sketch")
+    sketch = materialize(items.select("item", F.explode("sketch").alias("hash")), spark, "benchmark-sketch")
     of_documents = documents.select("doc_id", words_of(F.col("text")).alias("words")).select("doc_id", F.explode(hashed(F.col("words"))).alias("hash"))
-    candidates = materialize(of_documents.join(sketch, "hash").select("doc_id", "item_id").distinct(), spark, "benchmark-candidates")
+    candidates = materialize(of_documents.join(sketch, "hash").select("doc_id", "item").distinct(), spark, "benchmark-candidates")
 
     suspects = documents.select("doc_id", "text").join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     held = suspects.select("doc_id", F.explode(F.array_distinct(spelled(words_of(F.col("text"))))).alias("shingle"))
-    asked = items.select("item_id", F.explode(F.array_distinct(spelled(F.col("words")))).alias("shingle"))
-    sizes = asked.groupBy("item_id").agg(F.count("*").alias("n_shingles"))
-    shared = (held.join(asked, "shingle").join(candidates, ["doc_id", "item_id"], "left_semi").distinct()
-              .groupBy("doc_id", "item_id").agg(F.count("*").alias("n_shared")))
-    return (shared.join(sizes, "item_id").withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
+    asked = items.select("item_id", "item", F.explode(F.array_distinct(spelled(F.col("words")))).alias("shingle"))
+    sizes = asked.groupBy("item", "item_id").agg(F.count("*").alias("n_shingles"))
+    shared = (held.join(asked.drop("item_id"), "shingle").join(candidates, ["doc_id", "item"], "left_semi").distinct()
+              .groupBy("doc_id", "item").agg(F.count("*").alias("n_shared")))
+    return (shared.join(sizes, "item").withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
             .where(F.col("containment") >= share).select("doc_id", "item_id", "n_shingles", "n_shared", "containment"))
 
 
 def drop_benchmark_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a test item."""
-    return documents.join(benchmark_hits(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """``documents`` without those that hold a test item; null and repeated ids on either side do no harm."""
+    items = benchmark.select(F.xxhash64("text").alias("item_id"), "text")
+    return select_rows(documents, benchmark_hits(keyed(documents), items), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from macrolens.llm.identity import keyed, select_rows
 from macrolens.llm.wordstats import FIELDS, word_statistics
 from macrolens.session import materialize, read_table
 
@@ -146,9 +147,8 @@ def judge_documents(documents: DataFrame, least_words: int = 50, most_repeated:
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that pass; rows with the same id pass or go together."""
-    good = judge_documents(documents).groupBy("doc_id").agg(F.bool_and("kept").alias("kept")).where("kept")
-    return documents.join(good, "doc_id", "left_semi")
+    """The rows of ``documents`` that pass, each judged by its own text even if its id is null or repeated."""
+    return select_rows(documents, judge_documents(keyed(documents)).where("kept"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -32,6 +32,8 @@ from macrolens.session import materialize, new_run_dir, read_table
 INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("n_tokens", "<u8")])
 BLOCK = 256
 END_OF_TEXT = 0
+#: Stands for a null doc_id in an index.
+NO_ID = -(1 << 63)
 
 
 @lru_cache(maxsize=None)
@@ -113,8 +115,8 @@ def write_records(documents: DataFrame, folder: str, tokenizer: str, byte_level:
 
     The folder must be one that every executor can write to.  Returns the manifest, one
     row for each file: file, first_doc, n_docs, n_tokens.  A null text counts as empty and
-    gives the end id alone; documents with the same id keep one record each.  An empty
-    table gives no file.
+    gives the end id alone; documents with the same id keep one record each, and those
+    without id come first.  An empty table gives no file.
     """
     def write(batches):
         place, base = fs.FileSystem.from_uri(folder)
@@ -133,7 +135,7 @@ def write_records(documents: DataFrame, folder: str, tokenizer: str, byte_level:
                 every[np.delete(np.arange(len(every)), ends - 1)] = ids
                 framed, sizes = frame(every, counts + 1)
                 entries = np.empty(len(sizes), INDEX)
-                entries["doc_id"], entries["n_tokens"] = part["doc_id"].to_numpy(), counts + 1
+                entries["doc_id"], entries["n_tokens"] = part["doc_id"].fill_null(NO_ID).to_numpy(), counts + 1
                 entries["offset"] = offset + np.cumsum(sizes) - sizes
                 data.write(framed)
                 index.write(entries)
@@ -171,7 +173,7 @@ def read_file(folder: str, name: str, id_bytes: int = 2, most_bytes: int = 16 <<
 
 
 def shuffled_records(folder: str, name: str, seed: int = 0, id_bytes: int = 2):
-    """Yield (doc_id, ids) of one file in random order, one seek for each record."""
+    """Yield (doc_id, ids) of one file in random order, one seek for each record; a null id reads as ``NO_ID``."""
     place, base = fs.FileSystem.from_uri(folder)
     with place.open_input_file(f"{base}/{name}.index") as index, place.open_input_file(f"{base}/{name}.records") as data:
         entries = np.frombuffer(index.read(), INDEX)
@@ -198,7 +200,7 @@ def record_summary(manifest: DataFrame, folder: str, id_bytes: int = 2) -> DataF
                     words = memoryview(ids.astype("<u4")).cast("B")
                     sums = [zlib.crc32(words[4 * a:4 * b]) for a, b in zip((ends - lengths).tolist(), ends.tolist())]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(entries["doc_id"]), pa.array(start + ends - lengths), pa.array(lengths),
+                        [pa.array(entries["doc_id"], mask=entries["doc_id"] == NO_ID), pa.array(start + ends - lengths), pa.array(lengths),
                          pa.array(sums, pa.int64()), pa.array([name] * len(sums))],
                         names=["doc_id", "start", "n_tokens", "ids_crc32", "file"])
                     start += int(ends[-1])

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrolens.llm.graph import components, join_roots
+from macrolens.llm.identity import keyed, row_key
 from macrolens.session import materialize, read_table
 
 SEGMENTS = (13, 13, 13, 13, 12)
@@ -126,21 +127,25 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
     """doc_id, fingerprint (16 hexadecimal digits) and component_id of each row of ``documents``.
 
     ``component_id`` is the smallest doc_id that links lead to.  Texts that are null, empty or
-    white space have fingerprint 0 and are linked like others.
+    white space have fingerprint 0 and are linked like others.  Rows that share an id are
+    linked; a row without id links nothing, and its component_id is that of documents with
+    the same fingerprint, or null.
     """
     spark = documents.sparkSession
     marked = materialize(fingerprints(documents, shingle), spark, "fingerprints")
-    nodes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), spark, "fingerprint-nodes")
+    nodes = materialize(marked.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")), spark, "fingerprint-nodes")
     roots = components(links(nodes, distance))
     named = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return marked.join(named, "fingerprint").select(
+    return marked.join(named, "fingerprint", "left").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    first = near_duplicates(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi")
+    """One document of each group of near duplicates, also where ids are null or repeated and rows stand twice."""
+    key = next(name for k in range(len(documents.columns) + 1) if (name := f"row_key_{k}") not in documents.columns)
+    first = near_duplicates(keyed(documents)).where("doc_id = component_id").select(F.col("doc_id").alias(key))
+    # Copies of a row have the same key, by which a large join has already dealt the rows.
+    return documents.withColumn(key, row_key()).join(first, key, "left_semi").dropDuplicates([key, "doc_id", "text"]).drop(key)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

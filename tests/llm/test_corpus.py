@@ -242,3 +242,19 @@ def test_stages_take_an_empty_table(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, root).count() == 0
+
+
+def test_null_and_repeated_ids_neither_hide_nor_merge_documents(spark):
+    """Stages judge rows, not ids; extra columns may have any name."""
+    good, item = sentence(21, 80), sentence(22, 30)
+    rows = [(None, good), (None, good), (None, None), (3, good), (3, "short"), (4, f"{sentence(23, 60)} {item}"), (None, f"{sentence(24, 60)} {item}")]
+    docs = spark.createDataFrame([(k, t, None, None, 0, 1) for k, t in rows], "doc_id long, text string, lang string, source string, row_key_0 long, item_id long")
+    left = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+    assert left(quality.keep_good_documents(docs)) == sorted((r for r in rows if r[1] not in (None, "short")), key=str)
+    assert [t for _, t in left(simhash.drop_near_duplicates(docs))].count(good) == 1 and simhash.drop_near_duplicates(docs).count() == 5
+    tests = spark.createDataFrame([(1, item), (1, item), (None, item)], "item_id long, text string")
+    assert left(benchmarks.drop_benchmark_documents(docs, tests)) == sorted(rows[:5], key=str)
+    assert [(r.doc_id, r.item_id, r.containment) for r in benchmarks.benchmark_hits(docs, tests).collect()] == [(4, 1, 1.0)]
+    folder = new_run_dir(spark, "test-records")
+    read = records.record_summary(records.write_records(docs, folder, vocabulary("byte_bpe_50k.json")), folder).collect()
+    assert sorted(str(r.doc_id) for r in read) == sorted(str(k) for k, _ in rows)
