@@ -490,11 +490,16 @@ def usable_models(stored: DataFrame) -> DataFrame:
 
 
 def score_with_stored_model(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly recession probability of every entity from the model stored for it; nothing is fitted.
+    """Monthly recession probability of every entity from the model stored for it."""
+    return score_with_models(spark, root, read_table(spark, root, "stored_models"))
+
+
+def score_with_models(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
+    """Monthly recession probability of every entity from its latest usable model in ``stored``; nothing is fitted.
 
     Entities without a usable model are reported with band ``unknown``.
     """
-    models_of = usable_models(read_table(spark, root, "stored_models"))
+    models_of = usable_models(stored)
     value = F.create_map(*(c for f in FEATURES for c in (F.lit(f), F.col(f))))
     z = F.aggregate("terms", F.col("intercept"), lambda sum_, t: sum_ + t["coefficient"] * (F.element_at("_x", t["feature"]) - t["mean"]) / t["scale"])
     rows = feature_panel(spark, root).join(models_of, E, "left").withColumn("_x", value).withColumn("_p", 1 / (1 + F.exp(-z)))

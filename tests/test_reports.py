@@ -6,7 +6,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from macrolens.plans import conditions, forecast, recession, regimes, reports, scenarios, signals
+from macrolens.plans import conditions, forecast, recession, regimes, reports, scenarios, scorecards, signals
+from macrolens.session import read_table
+from macrolens.sources import landed
 from tests.support import check_against_sql, data_root
 
 
@@ -82,3 +84,27 @@ def test_readings_carry_the_words_of_their_category(spark, root):
     assert rows and all(r.category_label in reports.CATEGORY_LABELS[r.category] for r in rows)
     place = {r: reports.CATEGORY_LABELS[r.category].index(r.category_label) for r in rows}
     assert all(r.status == ("red", "red", "yellow", "green", "green")[k] for r, k in place.items())
+
+
+def test_scorecards_show_the_latest_month_of_each_analysis(spark, root, tmp_path):
+    out = f"file://{tmp_path}/refresh"
+    cards = {r.entity_id: r for r in scorecards.refresh_entity_scorecards(spark, root, out).collect()}
+    assert set(cards) == {r.entity_id for r in read_table(spark, root, "entities").collect()}
+    for job, pairs in ((signals.sahm_monitor, {"sahm": "sahm", "sahm_signal": "signal"}), (conditions.conditions_index_history, {"composite": "composite", "conditions_band": "band"}),
+                       (signals.taylor_rule_monitor, {"policy_gap": "gap", "policy_band": "band"})):
+        last = {r.entity_id: r for r in sorted(job(spark, out).collect(), key=lambda r: r.month)}
+        for entity, card in cards.items():
+            for new, old in pairs.items():
+                assert card[new] == (last[entity][old] if entity in last else None)
+    assert {c.risk_band for c in cards.values()} - {None, "unknown"}
+    assert read_table(spark, out, "quarantine").where("valid").count() == 0
+
+
+def test_of_two_files_landed_at_once_one_is_loaded(spark):
+    """Made-up files of one request with the same landing time."""
+    now = dt.datetime(2024, 1, 1)
+    body = '{"observations": [{"date": "2020-01-01", "value": "%s"}]}'
+    files = spark.createDataFrame([(1, now, 200, body % v) for v in (1, 2, 2)], "request_id long, landed_at timestamp, http_status int, body string")
+    requests = spark.createDataFrame([(1, 1, 7, "GDP", now, None)], "request_id long, run_id long, entity_id long, series_id string, requested_at timestamp, observation_start date")
+    report, rows, _ = landed.ingest_frames(requests, files)
+    assert rows.count() == report.first().rows_fetched == 1
