@@ -29,9 +29,11 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-LOGIN = re.compile(r"://[^\s/?#@:\"'<>]{1,256}:[^\s/?#@\"'<>]{1,256}@[A-Za-z0-9.-]+(?::[0-9]{1,5})?(?:/[^\s\"'<>]*)?")
-#: After a cue: up to a few signs or a short linking word, then the identifier.
-IDENTIFIER = re.compile(r"(?:[ _]?(?:number|no\.?|id))?[ \t]{0,4}[:=#]?[ \t]{0,4}[\"']?([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,63})(?![A-Za-z0-9])", re.I)
+LOGIN = re.compile(r"://[^\s/?#@:\"'<>]++:[^\s/?#@\"'<>]++@[A-Za-z0-9.-]+(?::[0-9]{1,5})?(?:/[^\s\"'<>]*)?")
+#: After a cue: up to a few signs or a short linking word, then the identifier, of which as much is read as an IBAN can have.
+IDENTIFIER = re.compile(r"(?i:(?:[ _]?(?:number|no\.?|id))?)[ \t]{0,4}[:=#]?[ \t]{0,4}[\"']?([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,33})")
+RUN = re.compile(r"[A-Za-z0-9]++(?:-[A-Za-z0-9]++)*+")
+DIGIT = re.compile(r"[0-9]")
 
 
 @lru_cache(maxsize=1)
@@ -55,14 +57,31 @@ def _iban(code: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
-def _account(text: str, end: int) -> tuple[int, int] | None:
+class Runs:
+    """The unbroken identifiers of a text, asked for from left to right; each is read once, however many cues lie in it."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self.start = self.end = self.digits = 0
+
+    def at(self, start: int) -> tuple[int, int]:
+        """Where the identifier ends that holds ``start``, and its digits from there on."""
+        if start < self.end:
+            self.digits -= len(DIGIT.findall(self.text, self.start, start))
+        else:
+            self.end = RUN.match(self.text, start).end()
+            self.digits = len(DIGIT.findall(self.text, start, self.end))
+        self.start = start
+        return self.end, self.digits
+
+
+def _account(text: str, end: int, runs: Runs) -> tuple[int, int] | None:
     """The identifier behind a cue that ends at ``end``: no word, but mostly digits, hex or a valid IBAN."""
     if not (m := IDENTIFIER.match(text, end)):
         return None
     a, b = m.span(1)
-    first = re.match(r"[A-Za-z0-9-]+", text[a:b])[0]
     code = re.sub(r"[ -]", "", text[a:b])
-    if re.match(r"[A-Za-z]{2}[0-9]{2}", code) and code.isascii():
+    if re.match(r"[A-Za-z]{2}[0-9]{2}", code):
         for n in range(min(34, len(code)), 14, -1):
             if _iban(code[:n]):
                 seen = 0
@@ -72,9 +91,8 @@ def _account(text: str, end: int) -> tuple[int, int] | None:
                         if k + 1 == len(text) or not text[k + 1].isalnum():
                             return a, k + 1
                         break
-    if sum(c.isdigit() for c in first) >= max(4, len(first) // 4):
-        return a, a + len(first)
-    return None
+    stop, digits = runs.at(a)
+    return (a, stop) if digits >= max(4, (stop - a) // 4) else None
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -83,6 +101,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         return []
     spans: list[tuple[str, int, int]] = []
     email_end = url_end = account_end = 0
+    runs = Runs(text)
     for last, (kind, size) in _anchors().iter(text):
         start = last + 1 - size
         if kind == "email":
@@ -98,7 +117,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                     start -= 1
                 spans.append(("url", start, m.end()))
                 url_end = m.end()
-        elif start >= account_end and not (start and text[start - 1].isalnum()) and (found := _account(text, last + 1)):
+        elif start >= account_end and not (start and text[start - 1].isalnum()) and (found := _account(text, last + 1, runs)):
             spans.append(("account", *found))
             account_end = found[1]
     for m in IP.finditer(text):

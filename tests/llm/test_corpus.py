@@ -160,6 +160,20 @@ def test_personal_data_is_found_and_masked():
     assert personal.masked(None) is None and personal.find_spans("") == [] and personal.find_spans("the account of a secret token") == []
 
 
+@pytest.mark.parametrize("size", [16, 64, 65, 128, 5000])
+def test_long_credentials_are_found_whole(size):
+    # Invented credentials.
+    key = ("0f3a9c71" * size)[:size]
+    assert personal.masked(f'token = "{key}", then text') == 'token = "<ACCOUNT>", then text'
+    assert personal.masked(f"see https://{key}:{key}@host.example/x now") == "see <URL> now"
+
+
+def test_cues_within_one_identifier_are_read_once():
+    # Made-up text: every part is a cue, but only the last one has enough digits behind it.
+    text = "token a" + "-tokenb" * 200_000 + "-" * 2 + "token12345678"
+    assert [(kind, text[a:b]) for kind, a, b in personal.find_spans(text)] == [("account", "12345678")]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_addresses_match_the_pattern(seed):
     text = "".join(np.random.default_rng(seed).choice(list("ab@.-%@. "), 400))
