@@ -25,14 +25,13 @@ from macrolens.session import materialize, read_table
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>|<[!?][^>]*+>", re.S)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Content of these is no markup and no text for readers.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "big", "cite", "code", "del", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "small", "span",
           "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "br", "img", "wbr", "input", "td", "th"}
 FURNITURE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
-#: Words in a class, id or role that tell furniture from text.
+#: A class, id or role that tells furniture from text.
 FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "advertising", "sponsored", "promo", "banner", "cookie", "cookies", "consent",
                    "notice", "newsletter", "subscribe", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "sidebar",
                    "footer", "comment", "comments", "disqus", "share", "sharing", "social", "related", "recommended", "popup", "modal",
@@ -41,18 +40,36 @@ MAIN = {"article", "main"}
 
 
 class Element:
-    """An open element: its tag, its path of names from the root, and what it is."""
+    """An open element: its tag, its path of names from the root, and what it is.
 
-    __slots__ = ("tag", "path", "furniture", "main")
+    Names do not make furniture of the page, of an article or of what holds one.  Only articles
+    within an article, which are comments on it, go by their names.
+    """
+
+    __slots__ = ("above", "tag", "path", "main", "article", "named", "holds_main", "_furniture")
 
     def __init__(self, tag: str, attributes: str, above: "Element | None"):
         names = " ".join(filter(None, (v for m in NAMES.finditer(attributes) for v in m.groups()))) if "=" in attributes else ""
-        words = {w.lower() for w in WORD.findall(names)}
-        self.tag = tag
+        words = set(names.lower().split())
+        self.above, self.tag, self._furniture = above, tag, None
         self.path = (above.path if above else "") + "/" + tag + ("." + ".".join(sorted(names.split())) if names else "")
-        self.main = bool(above and above.main) or tag in MAIN or names == "main"
-        self.furniture = (bool(above and above.furniture) or tag in FURNITURE_TAGS or bool(words & FURNITURE_NAMES)
-                          or (tag == "header" or "header" in words) and not self.main)
+        starts = tag in MAIN or names == "main"
+        self.main = bool(above and above.main) or starts
+        self.article = bool(above and above.article) or tag == "article"
+        self.named = bool(words & FURNITURE_NAMES) or "header" in words and not self.main
+        self.holds_main = tag in ("html", "body")
+        if starts and not (above and above.article):
+            holder = self
+            while holder and not holder.holds_main:
+                holder.holds_main, holder = True, holder.above
+
+    @property
+    def furniture(self) -> bool:
+        """Whether this is no text for readers; to be asked when the whole page is read."""
+        if self._furniture is None:
+            self._furniture = (bool(self.above and self.above.furniture) or self.tag in FURNITURE_TAGS
+                               or self.tag == "header" and not self.main or self.named and not self.holds_main)
+        return self._furniture
 
 
 def read_page(page: str):
@@ -128,7 +145,7 @@ def main_text(page: str | None, link_slots: set[str]) -> str:
             blocks.append((inside, text))
         parts.clear()
 
-    for element, text, _ in read_page(page or ""):
+    for element, text, _ in list(read_page(page or "")):
         if text is None:
             close()
             inside = bool(element and element.main)

@@ -200,6 +200,18 @@ def test_page_text_without_furniture(spark):
     assert got[6] == got[7] == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="no-sidebar"><article>Text</article></body>',
+    '<body class="sidebar"><p>Text</p></body>',
+    '<article class="post comments-open">Text</article>',
+    '<article class="related">Text</article>',
+    '<div class="search"><div class="menu"><main>Text</main></div></div>',
+    '<article>Text<div class="comments"><article class="comment">Nice!</article></div></article>',
+    '<main>Text<div class="related">More</div></main>'])
+def test_names_do_not_hide_the_main_text(page):
+    assert html.main_text(page, set()) == "Text"
+
+
 def test_repeated_passages_match_a_plain_search(spark):
     df, texts = corpus(spark)
     got, seen = {r.doc_id: r for r in passages.mark_repeats(df).collect()}, set()
