@@ -1,9 +1,10 @@
 """Remove long byte strings that occur more than once, with a run-length index.
 
 Only repetitive text goes into the index.  Every window of a text picks the position with
-the smallest hash inside it as its anchor; equal windows pick equal anchors, so windows
-whose anchor occurs once in the corpus are unique.  The others, joined to stretches, meet
-in one bucket for each anchor.  There a Burrows-Wheeler transform is built and cut into
+the smallest hash inside it as its anchor, and with it the text before or behind, whichever
+is longer in the window.  Equal windows pick equal anchors and sides, so windows whose
+anchor occurs with that side once in the corpus are unique, even if the anchor is in a common
+phrase.  The others, joined to stretches, meet in one bucket for each anchor and side.  There a Burrows-Wheeler transform is built and cut into
 runs of equal characters.  A match that cannot be longer to the left begins at the end of
 a run, so common prefixes are measured at run ends alone; streaming through the text, the
 match at a position is the one before it less a character, or a longer one sampled there.
@@ -92,7 +93,7 @@ def matching_statistics(texts: list[bytes], least: int) -> np.ndarray:
 
 
 class Windows:
-    """The windows of ``length`` bytes of some texts, joined to stretches that share an anchor."""
+    """The windows of ``length`` bytes of some texts, joined to stretches that share an anchor and a side of it."""
 
     def __init__(self, texts: list[bytes], length: int):
         self.joined = b"\0".join(texts)
@@ -115,9 +116,13 @@ class Windows:
         ahead = np.minimum.accumulate(rows, axis=1).ravel()
         behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
         anchor = (np.minimum(behind[starts], ahead[starts + span - 1]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        new = np.append(0, np.flatnonzero((np.diff(anchor) != 0) | (np.diff(starts) != 1)) + 1)
+        # A window has at least this many bytes before its anchor or behind it.
+        side = (length - GRAM) // 2
+        before = anchor - starts >= side
+        new = np.append(0, np.flatnonzero((np.diff(anchor) != 0) | (np.diff(starts) != 1) | (before[1:] != before[:-1])) + 1)
         self.low, self.high = starts[new], starts[np.append(new[1:], len(starts)) - 1] + 1
-        self.hashes = grams[anchor[new]]
+        anchor, before = anchor[new], before[new]
+        self.hashes = range_hashes(VALUES[raw], anchor - side * before, anchor + GRAM + side * ~before)
 
 
 class Stretches:

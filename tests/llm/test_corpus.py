@@ -236,6 +236,15 @@ def test_matching_statistics_match_a_plain_search():
         assert substrings.matching_statistics(texts, 3).tolist() == want
 
 
+def test_a_common_phrase_does_not_gather_different_texts():
+    phrase = " this line stands in very many documents of the corpus "
+    texts = [f"{sentence(2 * k, 60)}{phrase}{sentence(2 * k + 1, 60)}".encode() for k in range(200)]
+    hashes = substrings.Windows(texts, 200).hashes
+    assert len(np.unique(hashes)) == len(hashes)
+    again = substrings.Windows([texts[0][:350], b"x" + texts[0]], 200)
+    assert np.isin(again.hashes[again.low < 151], again.hashes[again.low > 350]).all()
+
+
 def test_repeated_substrings_match_a_plain_search(spark):
     df, texts = corpus(spark)
     raw, times = [(t or "").encode() for t in texts], {}
