@@ -3,8 +3,9 @@
 Each text becomes a vector of four transformed statistics.  For every language and
 source the minimum covariance determinant (MCD) finds the half of the documents that lie
 closest together, and their mean and covariance describe what is usual there.  Documents
-at too large a Mahalanobis distance from it are rejected.  A group that is too small to
-judge is compared with its language, or with all documents.
+at too large a Mahalanobis distance from it are rejected.  Every group has a centre of its
+own; the fewer documents it has, the more its covariance is that of its language, and that of
+a language the one of all documents.
 
 Estimates use every document that passes the base rules.  One concentration step is one
 aggregation: distances are counted in fine logarithmic bins together with the sums that
@@ -29,6 +30,8 @@ LEAST_SPREAD = {"word_length": 0.08, "symbols": 0.1, "repeated_words": 0.12, "re
 STATISTICS = tuple(LEAST_SPREAD)
 SIZE = len(STATISTICS)
 PAIRS = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
+#: The covariance of the group above counts as much as that of so many documents.
+PRIOR = 50
 #: Bins for each doubling of the squared distance.
 FINENESS = 32
 
@@ -113,14 +116,41 @@ def covariance_estimates(rows: DataFrame, share: float = 0.5, most_steps: int =
     return now.withColumn("rank", F.row_number().over(best)).where("rank = 1").drop("rank", "start")
 
 
-def judge_documents(documents: DataFrame, least_words: int = 50, most_repeated: float = 0.5, rejected_by_chance: float = 1e-4,
-                    least_documents: int = 200) -> DataFrame:
+def with_parents(estimates: DataFrame, levels: DataFrame) -> DataFrame:
+    """``estimates`` with each covariance drawn towards that of the unit above, which is drawn to the one above it first.
+
+    ``levels`` has unit, parent, depth (0 for the unit that has no parent) and n, the number of documents.
+    The centre of few documents is uncertain itself, which widens their covariance.
+    """
+    inverse = [f"a{i}{j}" for i, j in PAIRS]
+
+    def combine(batches):
+        def covariance(b, prefix):
+            full = np.empty((len(b), SIZE, SIZE))
+            for i, j in PAIRS:
+                full[:, i, j] = full[:, j, i] = b[f"{prefix}a{i}{j}"]
+            return np.linalg.inv(full)
+        for b in batches:
+            n = b["n"].to_numpy(float)[:, None, None]
+            both = np.linalg.inv((n * covariance(b, "") + PRIOR * covariance(b, "above_")) / (n + PRIOR) * (1 + 2 / n))
+            yield b[["unit", *(f"m{i}" for i in range(SIZE))]].assign(**{f"a{i}{j}": both[:, i, j] for i, j in PAIRS})
+
+    found = estimates.drop("log_det").join(levels, "unit")
+    columns = ["unit", *(f"m{i}" for i in range(SIZE)), *inverse]
+    above = found.where("depth = 0").select(columns)
+    for depth in (1, 2):
+        parents = above.select(F.col("unit").alias("parent"), *(F.col(c).alias(f"above_{c}") for c in inverse))
+        above = found.where(F.col("depth") == depth).join(parents, "parent").select(*columns, "n", *(f"above_{c}" for c in inverse)) \
+            .mapInPandas(combine, ", ".join(["unit string", *(f"{c} double" for c in columns[1:])]))
+    return above
+
+
+def judge_documents(documents: DataFrame, least_words: int = 50, most_repeated: float = 0.5, rejected_by_chance: float = 1e-4) -> DataFrame:
     """``doc_id``, the word statistics, base_failed, kept and distance of each row of ``documents``.
 
     ``documents`` has doc_id, text, lang and source; other columns are ignored.  A null or
     empty text has no words and fails the base rules.  Null languages and sources are groups
-    like others.  With fewer than ``least_documents`` documents in all there is nothing to
-    compare with, and the base rules alone decide.
+    like others.
     """
     spark = documents.sparkSession
     s = F.col("stats")
@@ -133,15 +163,15 @@ def judge_documents(documents: DataFrame, least_words: int = 50, most_repeated:
         spark, "word-statistics")
     passed = stats.where("not base_failed")
     counted = passed.groupBy("k2", "k1", "k0").agg(F.count("*").alias("n"))
-    for k in ("k1", "k0"):
-        counted = counted.join(counted.groupBy(k).agg(F.sum("n").alias(f"n_{k}")), k)
-    unit = F.when(F.col("n") >= least_documents, F.col("k2")).when(F.col("n_k1") >= least_documents, F.col("k1")) \
-        .when(F.col("n_k0") >= least_documents, F.col("k0"))
-    groups = materialize(counted.select("k2", unit.alias("unit")).where("unit is not null"), spark, "groups")
-    levels = passed.select(F.explode(F.array("k2", "k1", "k0")).alias("unit"), *STATISTICS)
-    estimates = covariance_estimates(levels.join(groups.select("unit").distinct(), "unit", "left_semi"))
+    levels = materialize(
+        counted.select(F.col("k2").alias("unit"), F.col("k1").alias("parent"), F.lit(2).alias("depth"), "n")
+        .unionByName(counted.groupBy(F.col("k1").alias("unit"), F.col("k0").alias("parent")).agg(F.lit(1).alias("depth"), F.sum("n").alias("n")))
+        .unionByName(counted.groupBy(F.col("k0").alias("unit")).agg(F.lit(None).cast("string").alias("parent"), F.lit(0).alias("depth"), F.sum("n").alias("n"))),
+        spark, "groups")
+    estimates = covariance_estimates(passed.select(F.explode(F.array("k2", "k1", "k0")).alias("unit"), *STATISTICS))
+    estimates = materialize(with_parents(estimates, levels), spark, "group-estimates").withColumnRenamed("unit", "k2")
     limit = chi_square_quantile(1 - rejected_by_chance, SIZE // 2)
-    judged = stats.join(groups.join(estimates, "unit"), "k2", "left").withColumn("distance", _distance())
+    judged = stats.join(estimates, "k2", "left").withColumn("distance", _distance())
     return judged.select("doc_id", *FIELDS, "base_failed",
                          (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)).alias("kept"), "distance")
 

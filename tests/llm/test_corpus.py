@@ -121,6 +121,16 @@ def test_unusual_documents_are_rejected(spark):
     assert quality.judge_documents(df.limit(0)).count() == 0
 
 
+def test_small_groups_are_judged_by_their_own_documents(spark):
+    """A few texts in a language of longer words stay; made-up junk, full of signs, goes from small groups too."""
+    junk = lambda text: " ".join(f"{w}$$#" for w in text.split())
+    longer = lambda text: text.replace("w", "wordsof")
+    texts = [(sentence(k, 80), "en") for k in range(60)] + [(longer(sentence(k, 80)), "fi") for k in range(12)]
+    texts += [(junk(sentence(90, 80)), "en"), (junk(longer(sentence(91, 80))), "fi")]
+    df = spark.createDataFrame([(k, t, lang, None) for k, (t, lang) in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert sorted(r.doc_id for r in quality.judge_documents(df).where("not kept").collect()) == [72, 73]
+
+
 def test_fingerprint_and_groups_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
