@@ -237,10 +237,14 @@ def fit_logistic(rows: DataFrame, features: Sequence[str] = tuple(FEATURES), c:
         F.lit(n / (2.0 * max(neg, 1))))
     vec = VectorAssembler(inputCols=[f + "__z" for f in features], outputCol="_x")
     data = vec.transform(z.withColumn("_wt", weight).withColumn("_y", F.col("label").cast("double")))
-    lr = LogisticRegression(featuresCol="_x", labelCol="_y", weightCol="_wt",
-                            regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, maxIter=max_iter, tol=tol)
-    model = lr.fit(data)
+    while True:
+        lr = LogisticRegression(featuresCol="_x", labelCol="_y", weightCol="_wt",
+                                regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
+                                fitIntercept=True, maxIter=max_iter, tol=tol)
+        model = lr.fit(data)
+        if model.summary.totalIterations < max_iter:
+            break
+        max_iter *= 2  # not converged yet
     rows.unpersist()
     coef = [float(v) for v in model.coefficients.toArray()]
     spark = rows.sparkSession

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-
+from pyspark.ml.feature import VectorAssembler
 
 from macrolens.functions.stats import betainc, f_test_p, pearson_p
 from macrolens.operators import fits, forecasting
@@ -255,3 +255,16 @@ def test_centred_variance_inflation_matches_regression_with_intercept(spark, roo
             assert got == pytest.approx(round(1 / (1 - r2), 2), abs=0.02, rel=1e-6)
             checked += 1
     assert checked > 0
+
+
+def test_fits_go_on_until_they_converge(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(600, 2))
+    rows = spark.createDataFrame([(float(a), float(b), int(a + b + e > 0)) for (a, b), e in zip(x, rng.normal(size=600))],
+                                 "a double, b double, label int").coalesce(1)
+    data = VectorAssembler(inputCols=["a", "b"], outputCol="_v").transform(rows)
+    centers = np.array(regimes.fit_kmeans(data, 4, 1, max_iter=1).clusterCenters())
+    nearest = ((x[:, None] - centers) ** 2).sum(2).argmin(1)
+    assert np.allclose(centers, [x[nearest == k].mean(0) for k in range(4)], atol=1e-9)
+    short, full = ([r.coefficient for r in recession.fit_logistic(rows, ["a", "b"], max_iter=n).collect()] for n in (1, 500))
+    assert np.allclose(short, full, atol=1e-6)
