@@ -7,14 +7,19 @@ template.  What stands in the template's slots is text, or furniture that varies
 adverts, footers.  Slots filled mostly with links on the pages of a host are furniture, and
 so are elements that say what they are by their name.
 
+Text that stands in the same place equally often on nearly all different pages of a host is
+part of the template too, such as notices, and is removed whatever its element is called.
+
 Occurrence vectors are compared by an order-free hash that is aggregated per host, so a
 host with very many pages is spread over all tasks.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as references
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -133,8 +138,17 @@ def page_profile(page: str | None) -> dict[str, list[int]]:
     return seen
 
 
-def main_text(page: str | None, link_slots: set[str]) -> str:
-    """The text of a page without furniture; ``link_slots`` are template paths that hold links on this host."""
+def text_token(element: Element | None, text: str) -> int:
+    """A number for a text and the path of its element."""
+    key = f"{element.path if element else ''}\n{' '.join(text.split())}"
+    return int.from_bytes(hashlib.blake2b(key.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def main_text(page: str | None, link_slots: set[str], template_texts: set[int] = frozenset()) -> str:
+    """The text of a page without furniture.
+
+    ``link_slots`` are template paths that hold links on this host, ``template_texts`` the tokens of its template's texts.
+    """
     blocks: list[tuple[bool, str]] = []
     parts: list[str] = []
     inside = False
@@ -149,7 +163,8 @@ def main_text(page: str | None, link_slots: set[str]) -> str:
         if text is None:
             close()
             inside = bool(element and element.main)
-        elif not (element and (element.furniture or not element.main and any(element.path == s or element.path.startswith(s + "/") for s in link_slots))):
+        elif not (element and (element.furniture or not element.main and any(element.path == s or element.path.startswith(s + "/") for s in link_slots))
+                  or template_texts and text_token(element, text) in template_texts):
             parts.append(text)
             inside = bool(element and element.main)
     close()
@@ -181,6 +196,27 @@ def host_templates(pages: DataFrame, share: float = 0.5, least_pages: int = 5, m
     return template.where((F.col("chars") > 0) & (F.col("linked") > most_linked * F.col("chars"))).groupBy("host").agg(F.collect_set("path").alias("link_slots"))
 
 
+def repeated_texts(pages: DataFrame, share: float = 0.8, least_pages: int = 5) -> DataFrame:
+    """``host`` and ``template_texts``: tokens that occur equally often on ``share`` of the different pages of a host.
+
+    Copies of a page count once, as they do not tell what varies.
+    """
+    kind = pa.list_(pa.struct([("token", pa.int64()), ("times", pa.int64())]))
+
+    @F.arrow_udf("array<struct<token:bigint,times:bigint>>")
+    def tokens(texts: pa.Array) -> pa.Array:
+        return pa.array([[{"token": k, "times": n} for k, n in Counter(
+            text_token(e, t) for e, t, _ in read_page(page.as_py() or "") if t and t.strip()).items()] for page in texts], kind)
+
+    content = F.xxhash64("html").alias("content")
+    n_pages = pages.select("host", content).distinct().groupBy("host").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= least_pages)
+    found = pages.select("host", content, F.inline(tokens("html"))).distinct().groupBy("host", "token").agg(
+        F.count("*").alias("on_pages"), F.min("times").alias("least"), F.max("times").alias("most"))
+    found = found.where((F.col("least") == F.col("most")) & (F.col("on_pages") >= share * least_pages))
+    return (found.join(n_pages, "host").where(F.col("on_pages") >= share * F.col("n_pages"))
+            .groupBy("host").agg(F.collect_set("token").alias("template_texts")))
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of each row of ``pages`` (page_id, url, html).
 
@@ -188,13 +224,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     count as those of one nameless host.
     """
     hosted = pages.select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host"))
-    templates = materialize(host_templates(hosted), pages.sparkSession, "page-templates")
+    templates = materialize(host_templates(hosted).join(repeated_texts(hosted), "host", "full"), pages.sparkSession, "page-templates")
 
     @F.arrow_udf("string")
-    def text_of(html: pa.Array, slots: pa.Array) -> pa.Array:
-        return pa.array([main_text(h.as_py(), set(s.as_py() or ())) for h, s in zip(html, slots)], pa.string())
+    def text_of(html: pa.Array, slots: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.array([main_text(h.as_py(), set(s.as_py() or ()), set(t.as_py() or ())) for h, s, t in zip(html, slots, texts)], pa.string())
 
-    return (hosted.join(templates, "host", "left").select("page_id", "url", text_of("html", "link_slots").alias("text"))
+    return (hosted.join(templates, "host", "left").select("page_id", "url", text_of("html", "link_slots", "template_texts").alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))
 
 

@@ -210,6 +210,12 @@ def test_page_text_without_furniture(spark):
     assert got[6] == got[7] == ""
 
 
+def test_text_on_every_page_of_a_host_is_removed(spark):
+    rows = [(k, "http://h.example/", f'<div class="x1">Read our terms.</div><div class="x2"><p>{sentence(k, 9)}</p></div>') for k in range(6)]
+    got = html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {k: sentence(k, 9) for k in range(6)}
+
+
 @pytest.mark.parametrize("page", [
     '<body class="no-sidebar"><article>Text</article></body>',
     '<body class="sidebar"><p>Text</p></body>',
