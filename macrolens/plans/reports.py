@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from macrolens import catalog
 from macrolens.functions.columns import edge_index, rnd
 from macrolens.plans import conditions, signals
+from macrolens.operators.joins import ranged_asof_join
 from macrolens.session import read_table
 
 E, S, D, M, V = "entity_id", "series_id", "observation_date", "month", "value"
@@ -87,6 +88,30 @@ def revision_report(spark: SparkSession, root: str) -> DataFrame:
         F.avg(F.when(F.col("first") != 0, 100 * F.abs(moved) / F.abs("first"))).alias("mean_abs_pct"))
 
 
+MARKET_SERIES = ["FEDFUNDS", "T10Y2Y"]
+
+
+def releases_with_market_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Every published release with the entity's policy rate and yield spread as they stood on its day.
+
+    The rates are the latest stored readings at or before the release, taken from raw rows;
+    of several readings for one date the last vintage and load counts.
+    """
+    rates = read_table(spark, root, "observations").where(F.col(S).isin(MARKET_SERIES)).withColumn(V, _number(F.col(V))).where(F.col(V).isNotNull())
+    rates = rates.select(E, F.col(D).alias("released"), F.col("realtime_start").alias("vintage"), "loaded_at",
+                         *[F.when(F.col(S) == s, F.col(V)).alias(s.lower()) for s in MARKET_SERIES])
+    releases = read_table(spark, root, "release_vintages").select(E, S, D, F.col("realtime_start").alias("released"), V)
+    return ranged_asof_join(releases, rates, [E], "released", [s.lower() for s in MARKET_SERIES], ["vintage", "loaded_at"])
+
+
+RELEASES_WITH_MARKET_RATES_SQL = """
+WITH o AS (SELECT entity_id, series_id, observation_date AS d, last(value ORDER BY realtime_start NULLS FIRST, loaded_at NULLS FIRST, value) AS v
+           FROM observations WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL),
+r AS (SELECT entity_id, series_id, observation_date, realtime_start AS released, value FROM release_vintages)
+SELECT r.*, f.v AS fedfunds, t.v AS t10y2y
+FROM r ASOF LEFT JOIN (SELECT * FROM o WHERE series_id = 'FEDFUNDS') f ON r.entity_id = f.entity_id AND r.released >= f.d
+  ASOF LEFT JOIN (SELECT * FROM o WHERE series_id = 'T10Y2Y') t ON r.entity_id = t.entity_id AND r.released >= t.d"""
+
 REVISION_REPORT_SQL = """
 WITH r AS (SELECT DISTINCT entity_id, series_id, observation_date, realtime_start, value FROM release_vintages
            WHERE value IS NOT NULL AND NOT isnan(value)),

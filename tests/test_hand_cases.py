@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
@@ -238,6 +239,29 @@ def test_asof_join_takes_the_latest_right_value_at_or_before(spark):
                    (1, dt.date(2019, 12, 1)): (None, None), (2, dt.date(2020, 3, 1)): (None, None)}
 
 
+@pytest.mark.parametrize("rows_per_range", [1 << 20, 50, 7])
+def test_asof_join_in_ranges_equals_one_window_per_key(spark, rows_per_range):
+    from macrolens.operators import joins
+    random = np.random.default_rng(rows_per_range)
+    day = lambda: dt.date(2020, 1, 1) + dt.timedelta(days=int(random.integers(400)))
+    key = lambda: [1, 1, 1, 2, None][random.integers(5)]
+    left = spark.createDataFrame([(key(), day() if k else None, k % 50) for k in range(600)], "entity_id long, d date, n long")
+    maybe = lambda: float(random.integers(100)) if random.random() < 0.2 else None
+    days = {(key(), day()) for _ in range(500)}
+    right = spark.createDataFrame([(*k, maybe(), maybe()) for k in days], "entity_id long, d date, a double, b double")
+    got = joins.ranged_asof_join(left, right, ["entity_id"], "d", ["a", "b"], rows_per_range=rows_per_range)
+    want = joins.asof_join(left, right, ["entity_id"], "d", ["a", "b"])
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_of_right_rows_at_one_time_the_last_one_counts(spark):
+    from macrolens.operators import joins
+    left = spark.createDataFrame([(1, 5.0)] * 2, "k long, t double")
+    right = spark.createDataFrame([(1, 5.0, 1, 9.0), (1, 5.0, 2, 3.0), (1, 5.0, 2, 4.0), (1, 5.0, 3, None)], "k long, t double, load int, v double")
+    assert [r.v for r in joins.ranged_asof_join(left, right, ["k"], "t", ["v"], ["load"]).collect()] == [4.0, 4.0]
+
+
 def test_landed_json_files_take_ids_from_folders(spark):
     base = tempfile.mkdtemp(prefix="landed-test-", dir=spark.conf.get("spark.checkpoint.dir"))
     folder = os.path.join(base, "entity_id=7", "series_id=unrate")

@@ -19,6 +19,12 @@ def test_report_agrees_with_sql(spark, name, folder):
     check_against_sql(getattr(reports, name)(spark, root), getattr(reports, f"{name.upper()}_SQL"), root, ["entity_id", "series_id"])
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_market_rates_on_release_days_agree_with_sql(spark, folder):
+    root = data_root(folder)
+    check_against_sql(reports.releases_with_market_rates(spark, root), reports.RELEASES_WITH_MARKET_RATES_SQL, root)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql, keys", [
     (conditions.conditions_contributions, conditions.CONDITIONS_CONTRIBUTIONS_SQL, ["entity_id", "month", "series_id"]),
