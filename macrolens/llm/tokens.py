@@ -11,39 +11,37 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 #: A cut between two pieces: a single space with no white space beside it.
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-#: Pieces of Latin letters, digits and signs, on which all Unicode versions agree;
-#: the library's own pipeline takes the others, and special tokens.
-PLAIN = re.compile(r"[\n\x21-\x7e¡-ɏ]*")
-#: How byte-level vocabularies, and those with word ends, cut a piece into words.
-BYTE_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-LOWER_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Pieces of Latin letters, digits and signs without white space at their ends, on which all
+#: Unicode versions agree; the library's own pipeline takes the others, and special tokens.
+PLAIN = re.compile(r" ?(?!.*<\|)[\x21-\x7e¡-ɏ](?:[\n\x21-\x7e¡-ɏ]*[\x21-\x7e¡-ɏ])?", re.DOTALL)
+#: How byte-level vocabularies, and those with word ends, cut plain pieces into words; pieces are joined by END.
+LETTER, DIGIT, END = "A-Za-zªµºÀ-ÖØ-öø-ʯⱠ-Ɀ", "0-9²³¹¼½¾", "\r"
+BYTE_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{DIGIT}]+| ?[^\s{LETTER}{DIGIT}]+|\s+(?!\S)|\s+")
+LOWER_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTER}]+|[{DIGIT}]|[^\s{LETTER}{DIGIT}]+|{END}")
 #: BPE files write bytes as visible characters: printable ones as they are, the rest from U+0100 on.
 _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
-BYTE_SIGNS = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_SHOWN}))}
-
-SPACE_SIGN = chr(BYTE_SIGNS[32])
+BYTE_SIGNS = np.arange(256, dtype="<u2")
+BYTE_SIGNS[np.setdiff1d(np.arange(256), _SHOWN)] = 256 + np.arange(256 - len(_SHOWN))
 
 
 class Memory:
-    """Ids of the pieces met so far."""
+    """Ids of the words or pieces met so far."""
 
     def __init__(self):
         self.known: dict[str, int] = {}
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
         self.starts, self.lengths = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
 
-    def add(self, words: list[str], encode) -> None:
-        found = [encode(w) for w in words]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))
+    def add(self, words: list[str], lengths: np.ndarray, ids: np.ndarray) -> None:
+        """Remember ``words``, none of them known, with ``lengths`` of the ``ids`` each."""
         k, n = len(self.known), len(self.known) + len(words)
         if n > len(self.starts):
             self.starts, self.lengths = (np.resize(x, 2 * n) for x in (self.starts, self.lengths))
@@ -54,6 +52,17 @@ class Memory:
         self.used += len(ids)
         self.known.update(zip(words, range(k, n)))
 
+    def places(self, words: list[str]) -> np.ndarray:
+        """The number under which each of ``words`` is known."""
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def spelled(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids stand at each of ``places``, and all these ids."""
+        lengths = self.lengths[places]
+        at = np.repeat(self.starts[places] - (np.cumsum(lengths) - lengths), lengths)
+        at += np.arange(len(at))
+        return lengths, self.ids[at]
+
 
 class WordEncoder:
     """Encodes texts with the tokenizer file ``path``.
@@ -69,25 +78,37 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.model, self.byte_level, self.max_words = self.tokenizer.model, byte_level, max_words
-        self.words: dict[str, list[int]] = {}
-        self.memory = Memory()
-
-    def _word(self, word: str) -> list[int]:
-        ids = self.words.get(word)
-        if ids is None:
-            signs = word.encode().decode("latin-1").translate(BYTE_SIGNS) if not word.isprintable() or not word.isascii() \
-                else word.replace(" ", SPACE_SIGN)
-            ids = self.words[word] = [t.id for t in self.model.tokenize(signs)]
-        return ids
-
-    def _piece(self, piece: str) -> list[int]:
-        letters = piece[1:] if self.byte_level and piece[:1] == " " else piece
-        if letters.isalpha() and letters.isascii():
-            return self._word(piece if self.byte_level else piece.lower())
-        if not PLAIN.fullmatch(letters) or "<|" in letters:
-            return self.tokenizer.encode(piece, add_special_tokens=False).ids
-        words = BYTE_WORDS.findall(piece) if self.byte_level else LOWER_WORDS.findall(piece.lower())
-        return self._word(words[0]) if len(words) == 1 else [i for w in words for i in self._word(w)]
+        self.words, self.pieces = Memory(), Memory()
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode ``words``, none of them known, each by itself."""
+        signs = BYTE_SIGNS[np.frombuffer(END.join(words).encode(), np.uint8)].tobytes().decode("utf-16-le")
+        lengths, ids = [], []
+        for tokens in map(self.model.tokenize, signs.split(chr(BYTE_SIGNS[ord(END)]))):
+            lengths.append(len(tokens))
+            ids += [t.id for t in tokens]
+        self.words.add(words, np.array(lengths), np.array(ids, np.uint32))
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode ``pieces``, none of them known; plain ones are cut into words all at once."""
+        plain = list(filter(PLAIN.fullmatch, pieces))
+        if plain:
+            text = END.join([*plain, ""])
+            words = BYTE_WORDS.findall(text) if self.byte_level else LOWER_WORDS.findall(text.lower())
+            if len(self.words.known) > self.max_words // 2:
+                self.words = Memory()
+            if not self.words.known:
+                self.words.add([END], np.zeros(1, np.int64), np.zeros(0, np.uint32))
+            fresh = list({*filterfalse(self.words.known.__contains__, words)})
+            if fresh:
+                self._learn_words(fresh)
+            places = self.words.places(words)
+            lengths, ids = self.words.spelled(places)
+            ends = np.cumsum(lengths)[places == self.words.known[END]]
+            self.pieces.add(plain, np.diff(ends, prepend=0), ids)
+        for piece in filterfalse(self.pieces.known.__contains__, pieces):
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            self.pieces.add([piece], np.array([len(ids)]), np.array(ids, np.uint32))
 
     def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
         """Each text's number of pieces, and all pieces."""
@@ -114,10 +135,8 @@ class WordEncoder:
         if not len(words):
             return np.zeros(len(texts), np.int64), np.zeros(0, np.uint32)
         firsts = np.concatenate([[0], np.cumsum(counts)[:-1]])
-        if len(self.memory.known) > self.max_words:
-            self.memory = Memory()
-        if len(self.words) > self.max_words // 2:
-            self.words = {}
+        if len(self.pieces.known) > self.max_words:
+            self.pieces = Memory()
         at = words.indices.to_numpy().astype(np.int64)
         values = words.dictionary
         if self.byte_level:
@@ -125,17 +144,11 @@ class WordEncoder:
             opening, inverse = np.unique(at[firsts], return_inverse=True)
             at[firsts] = len(values) + inverse
             spaced = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), values, pa.scalar(" ", pa.large_string()))
-            values = spaced.to_pylist() + values.take(pa.array(opening)).to_pylist()
-        else:
-            values = values.to_pylist()
-        known = self.memory.known
-        self.memory.add(list(dict.fromkeys(w for w in values if w not in known)), self._piece)
-        which = np.fromiter(map(known.__getitem__, values), np.int64, len(values))[at]
-        lengths = self.memory.lengths[which]
-        ends = np.cumsum(lengths)
-        places = np.repeat(self.memory.starts[which] - (ends - lengths), lengths)
-        places += np.arange(len(places))
-        return np.add.reduceat(lengths, firsts), self.memory.ids[places]
+            values = pa.concat_arrays([spaced, values.take(pa.array(opening))])
+        values = values.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+        self._learn(list(dict.fromkeys(filterfalse(self.pieces.known.__contains__, values))))
+        lengths, ids = self.pieces.spelled(self.pieces.places(values)[at])
+        return np.add.reduceat(lengths, firsts), ids
 
 
 @lru_cache(maxsize=2)
