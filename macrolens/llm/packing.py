@@ -101,7 +101,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 2048, group
     number and length of the documents.
     """
     def cut(batches):
-        codec = encoder(tokenizer, byte_level)
+        codec = encoder(tokenizer, byte_level, 16)
         for batch in batches:
             for part in sliced(batch, "text"):
                 counts, ids = codec.encode(part["text"])
@@ -150,10 +150,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 2048, group
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 ids and describe each piece."""
-    return pack_table(read_table(spark, sf_dir, "documents"))
+    return pack_table(read_table(spark, sf_dir, "documents")).drop("ids")
 
 
 def pack_table(documents: DataFrame) -> DataFrame:
-    """The pieces of ``documents`` without their ids."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(documents, path).drop("ids")
+    """The pieces of ``documents`` with their ids."""
+    return pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

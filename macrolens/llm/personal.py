@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from macrolens.session import read_table
 
 KINDS = ("email", "ip", "card", "phone", "url", "account")
-#: Words that announce an account number, a bank account or a credential.
-CUES = ("account", "acct", "iban", "passport", "ssn", "token", "api_key", "apikey", "password", "secret")
+#: Words that announce an account number or a bank account, and those before a credential.
+CUES = {"account": ("account", "acct", "iban", "passport", "ssn"), "credential": ("token", "api_key", "apikey", "password", "secret")}
 
 LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -33,6 +33,10 @@ LOGIN = re.compile(r"://[^\s/?#@:\"'<>]++:[^\s/?#@\"'<>]++@[A-Za-z0-9.-]+(?::[0-
 #: After a cue: up to a few signs or a short linking word, then the identifier, of which as much is read as an IBAN can have.
 IDENTIFIER = re.compile(r"(?i:(?:[ _]?(?:number|no\.?|id))?)[ \t]{0,4}[:=#]?[ \t]{0,4}[\"']?([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,33})")
 RUN = re.compile(r"[A-Za-z0-9]++(?:-[A-Za-z0-9]++)*+")
+#: A number written in groups: as many as follow, each of at most six digits.
+GROUPED = re.compile(r"[0-9]{1,6}+(?:[ -][0-9]{1,6}+)++(?![A-Za-z0-9])")
+#: What is assigned to a credential, without the signs that end a clause.
+ASSIGNED = re.compile(r"[ \t]{0,4}[:=][ \t]{0,4}[\"']?([^\s\"'<>]{5,}[^\s\"'<>.,;:!?)\]}])")
 DIGIT = re.compile(r"[0-9]")
 
 
@@ -41,7 +45,8 @@ def _anchors():
     import ahocorasick
 
     found = ahocorasick.Automaton()
-    for word, kind in [("@", "email"), ("://", "url"), *((form, "account") for cue in CUES for form in (cue, cue.upper(), cue.capitalize()))]:
+    for word, kind in [("@", "email"), ("://", "url"), 
+                       *((form, kind) for kind, cues in CUES.items() for cue in cues for form in (cue, cue.upper(), cue.capitalize()))]:
         found.add_word(word, (kind, len(word)))
     found.make_automaton()
     return found
@@ -76,7 +81,7 @@ class Runs:
 
 
 def _account(text: str, end: int, runs: Runs) -> tuple[int, int] | None:
-    """The identifier behind a cue that ends at ``end``: no word, but mostly digits, hex or a valid IBAN."""
+    """The identifier behind a cue that ends at ``end``: no word, but groups of digits, mostly digits, hex or a valid IBAN."""
     if not (m := IDENTIFIER.match(text, end)):
         return None
     a, b = m.span(1)
@@ -91,6 +96,8 @@ def _account(text: str, end: int, runs: Runs) -> tuple[int, int] | None:
                         if k + 1 == len(text) or not text[k + 1].isalnum():
                             return a, k + 1
                         break
+    if (m := GROUPED.match(text, a)) and len(DIGIT.findall(m[0])) >= 6:
+        return m.span()
     stop, digits = runs.at(a)
     return (a, stop) if digits >= max(4, (stop - a) // 4) else None
 
@@ -100,7 +107,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     if not text:
         return []
     spans: list[tuple[str, int, int]] = []
-    email_end = url_end = account_end = 0
+    email_end = url_end = account_end = words_end = 0
     runs = Runs(text)
     for last, (kind, size) in _anchors().iter(text):
         start = last + 1 - size
@@ -117,9 +124,16 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                     start -= 1
                 spans.append(("url", start, m.end()))
                 url_end = m.end()
-        elif start >= account_end and not (start and text[start - 1].isalnum()) and (found := _account(text, last + 1, runs)):
-            spans.append(("account", *found))
-            account_end = found[1]
+        elif start >= account_end and not (start and text[start - 1].isalnum()):
+            found = None
+            if kind == "credential" and start >= words_end and (m := ASSIGNED.match(text, last + 1)):
+                if DIGIT.search(m[1]):
+                    found = m.span(1)
+                else:
+                    words_end = m.end()  # nor has any shorter part of it a digit
+            if found := found or _account(text, last + 1, runs):
+                spans.append(("account", *found))
+                account_end = found[1]
     for m in IP.finditer(text):
         if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split(".")):
             spans.append(("ip", *m.span()))
@@ -157,7 +171,7 @@ def _by_text(function, of_type):
 def personal_spans(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with ``spans``, an array of (kind, start, end) structs; empty for a null or empty text.
 
-    Any columns may stand beside the text; repeated rows stay, and an empty table gives none.
+    Other columns stay, but one named spans is replaced; repeated rows stay, and an empty table gives none.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 

@@ -79,7 +79,14 @@ def _estimates(sums: DataFrame, enlarge: float) -> DataFrame:
     return sums.mapInPandas(solve, ", ".join(columns))
 
 
-def covariance_estimates(rows: DataFrame, share: float = 0.5, most_steps: int = 50) -> DataFrame:
+def spread_join(rows: DataFrame, estimates: DataFrame, key: str, how: str = "inner", parts: int = 64) -> DataFrame:
+    """``rows`` joined with the few ``estimates`` of their ``key``; those of one key go to up to ``parts`` tasks."""
+    dealt = rows.withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(parts)))
+    copies = estimates.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
+    return dealt.join(copies, [key, "part"], how).drop("part")
+
+
+def covariance_estimates(rows: DataFrame, share: float = 0.5) -> DataFrame:
     """MCD estimate for each ``unit`` of ``rows``, which also holds the ``STATISTICS``.
 
     Concentration steps start from the medians and from all rows, and go on until no
@@ -97,8 +104,8 @@ def covariance_estimates(rows: DataFrame, share: float = 0.5, most_steps: int =
     enlarge = share / chi_square(chi_square_quantile(share, SIZE // 2), SIZE // 2 + 1)
     now = materialize(_estimates(everything.select("unit", F.lit(0).alias("start"), *names).unionByName(medians), enlarge), spark, "covariance")
     whole = Window.partitionBy("unit", "start")
-    for _ in range(most_steps):
-        near = rows.join(now, "unit").withColumn("bin", F.floor(FINENESS * F.log2(_distance() + 1e-6)))
+    while True:  # determinants fall and have a lower bound, so this ends
+        near = spread_join(rows, now, "unit").withColumn("bin", F.floor(FINENESS * F.log2(_distance() + 1e-6)))
         binned = near.groupBy("unit", "start", "bin").agg(*totals)
         kept = (binned.withColumn("before", F.coalesce(F.sum("n").over(whole.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                 .withColumn("all", F.sum("n").over(whole)).where(F.col("before") < share * F.col("all"))
@@ -171,7 +178,7 @@ def judge_documents(documents: DataFrame, least_words: int = 50, most_repeated:
     estimates = covariance_estimates(passed.select(F.explode(F.array("k2", "k1", "k0")).alias("unit"), *STATISTICS))
     estimates = materialize(with_parents(estimates, levels), spark, "group-estimates").withColumnRenamed("unit", "k2")
     limit = chi_square_quantile(1 - rejected_by_chance, SIZE // 2)
-    judged = stats.join(estimates, "k2", "left").withColumn("distance", _distance())
+    judged = spread_join(stats, estimates, "k2", "left").withColumn("distance", _distance())
     return judged.select("doc_id", *FIELDS, "base_failed",
                          (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)).alias("kept"), "distance")
 

@@ -121,7 +121,7 @@ def write_records(documents: DataFrame, folder: str, tokenizer: str, byte_level:
     def write(batches):
         place, base = fs.FileSystem.from_uri(folder)
         place.create_dir(base, recursive=True)
-        name, codec = f"tokens-{uuid.uuid4().hex}", encoder(tokenizer, byte_level)
+        name, codec = f"tokens-{uuid.uuid4().hex}", encoder(tokenizer, byte_level, 8 * id_bytes)
         first, docs, tokens, offset = None, 0, 0, 0
         data = index = None
         for batch in batches:

@@ -152,9 +152,15 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, byte_level: bool) -> WordEncoder:
-    """One encoder for each Python worker and vocabulary, so that words stay known between batches."""
-    return WordEncoder(path, byte_level)
+def encoder(path: str, byte_level: bool, id_bits: int) -> WordEncoder:
+    """One encoder for each Python worker and vocabulary, so that words stay known between batches.
+
+    Raises an error if an id of the vocabulary needs more than ``id_bits`` bits.
+    """
+    found = WordEncoder(path, byte_level)
+    if max(found.tokenizer.get_vocab().values(), default=0) >> id_bits:
+        raise ValueError(f"the ids of {path} do not fit {id_bits} bits")
+    return found
 
 
 def sliced(batch: pa.RecordBatch, column: str, most_bytes: int = 6 << 20):

@@ -178,6 +178,42 @@ def test_long_credentials_are_found_whole(size):
     assert personal.masked(f"see https://{key}:{key}@host.example/x now") == "see <URL> now"
 
 
+@pytest.mark.parametrize("text, want", [
+    # Invented numbers and credentials.
+    ("account 1234 5678 9012 3401 was closed", "account <ACCOUNT> was closed"), ("SSN: 123 45 6789.", "SSN: <ACCOUNT>."),
+    ("passport no 12 34 56789", "passport no <ACCOUNT>"), ("password: hunter2longword", "password: <ACCOUNT>"),
+    ("api_key: sk_live_ab12cd34ef56, then", "api_key: <ACCOUNT>, then"), ("secret='a1/b+c==' end", "secret='<ACCOUNT>' end"),
+    ("password: please change it", None), ("an account of 12 or 15 people", None), ("the token was given in 1999", None), ("secret: " + "token=" * 9, None)])
+def test_identifiers_are_masked_to_their_end_and_words_stay(text, want):
+    assert personal.masked(text) == (want or text)
+
+
+def test_many_cues_before_plain_words_are_read_once():
+    assert personal.find_spans("token=" * 200_000) == []
+
+
+def plain_numbers(text):
+    """Addresses, cards and phones by their patterns alone."""
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + k % 2), 10)) for k, c in enumerate(reversed(d))) % 10 == 0
+    ips = [m.span() for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(p) < 256 for p in m[0].split("."))]
+    cards = [m.span() for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text) if 16 <= len(digits(m)) <= 19 and luhn(digits(m))]
+    phones = [m.span() for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 8 <= len(digits(m)) <= 15]
+    return {"ip": ips, "card": cards, "phone": phones}
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_numbers_match_their_patterns(seed):
+    text = "".join(np.random.default_rng(seed).choice(list("0123456789012.. -+(x"), 3000))
+    got = {kind: [s[1:] for s in personal.find_spans(text) if s[0] == kind] for kind in ("ip", "card", "phone")}
+    assert got == plain_numbers(text)
+
+
+def test_a_vocabulary_too_large_for_its_ids_is_refused():
+    with pytest.raises(ValueError, match="do not fit"):
+        tokens.encoder(vocabulary("byte_bpe_50k.json"), True, 8)
+
+
 def test_cues_within_one_identifier_are_read_once():
     # Made-up text: every part is a cue, but only the last one has enough digits behind it.
     text = "token a" + "-tokenb" * 200_000 + "-" * 2 + "token12345678"
