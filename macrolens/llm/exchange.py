@@ -101,8 +101,8 @@ def among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
 def repeated_hashes(blocks: DataFrame, buckets: int, hashes_of) -> DataFrame:
     """Messages that tell each block which of its hashes occur more than once in the corpus.
 
-    ``hashes_of`` gives the hashes of a list of texts.  Hashes keep 40 bits on the way, so
-    a few are reported by chance: callers compare contents afterwards.
+    ``hashes_of`` gives the hashes of a list of texts.  They have 64 bits, and equal hashes
+    count as equal contents unless the caller compares those afterwards.
     """
     def send(table: pa.Table) -> pa.Table:
         _, texts = ordered(table)

@@ -1,14 +1,14 @@
 """Extract the main text of web pages by deducing the template of their host.
 
-Pages of one host come from a common template.  Its elements occur equally often on each
-page, so they share an occurrence vector; elements with the same vector form an equivalence
-class, and classes that hold together on most pages, nested in one another, make up the
-template.  What stands in the template's slots is text, or furniture that varies: menus,
-adverts, footers.  Slots filled mostly with links on the pages of a host are furniture, and
-so are elements that say what they are by their name.
+Pages of one host come from a common template.  Its tokens, elements and the texts in them,
+occur equally often on each page, so they share an occurrence vector; tokens with the same
+vector form an equivalence class.  An element whose class also holds all the text that
+stands in it says the same on every page: it is template, such as a notice, and no slot.
+Elements whose text differs are slots.  Those filled mostly with links on the pages of a
+host are furniture, and so are elements that say what they are by their tag or name.
 
-Text that stands in the same place equally often on nearly all different pages of a host is
-part of the template too, such as notices, and is removed whatever its element is called.
+Neither rule reaches into the element that holds most of a page's text: a heading or a word
+between two others belongs to an article even if all articles of the host have it.
 
 Occurrence vectors are compared by an order-free hash that is aggregated per host, so a
 host with very many pages is spread over all tasks.
@@ -42,26 +42,31 @@ FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "advertising", "spons
                    "footer", "comment", "comments", "disqus", "share", "sharing", "social", "related", "recommended", "popup", "modal",
                    "login", "search", "complementary", "contentinfo"}
 MAIN = {"article", "main"}
+HOLDERS = MAIN | {"body", "center", "div", "section", "td"}  # what can hold a whole article
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class Element:
     """An open element: its tag, its path of names from the root, and what it is.
 
-    Names do not make furniture of the page, of an article or of what holds one.  Only articles
-    within an article, which are comments on it, go by their names.
+    Names do not make furniture of headings, of the page, of an article or of what holds one.
+    Only articles within an article, which are comments on it, go by their names.  A name that
+    only contains a telling word, such as ``site-footer`` or ``no-sidebar``, counts unless the
+    element holds most of the page's text.
     """
 
-    __slots__ = ("above", "tag", "path", "main", "article", "named", "holds_main", "_furniture")
+    __slots__ = ("above", "tag", "path", "main", "article", "named", "hinted", "holds_main")
 
     def __init__(self, tag: str, attributes: str, above: "Element | None"):
         names = " ".join(filter(None, (v for m in NAMES.finditer(attributes) for v in m.groups()))) if "=" in attributes else ""
         words = set(names.lower().split())
-        self.above, self.tag, self._furniture = above, tag, None
+        self.above, self.tag = above, tag
         self.path = (above.path if above else "") + "/" + tag + ("." + ".".join(sorted(names.split())) if names else "")
         starts = tag in MAIN or names == "main"
         self.main = bool(above and above.main) or starts
         self.article = bool(above and above.article) or tag == "article"
-        self.named = bool(words & FURNITURE_NAMES) or "header" in words and not self.main
+        self.named = tag not in HEADINGS and (bool(words & FURNITURE_NAMES) or "header" in words and not self.main)
+        self.hinted = tag not in HEADINGS and bool(words) and not FURNITURE_NAMES.isdisjoint(re.split(r"[\s_-]+", names.lower()))
         self.holds_main = tag in ("html", "body")
         if starts and not (above and above.article):
             holder = self
@@ -69,12 +74,9 @@ class Element:
                 holder.holds_main, holder = True, holder.above
 
     @property
-    def furniture(self) -> bool:
-        """Whether this is no text for readers; to be asked when the whole page is read."""
-        if self._furniture is None:
-            self._furniture = (bool(self.above and self.above.furniture) or self.tag in FURNITURE_TAGS
-                               or self.tag == "header" and not self.main or self.named and not self.holds_main)
-        return self._furniture
+    def hidden(self) -> bool:
+        """Whether this itself is no text for readers; to be asked when the whole page is read."""
+        return self.tag in FURNITURE_TAGS or self.tag == "header" and not self.main or self.named and not self.holds_main
 
 
 def read_page(page: str):
@@ -120,22 +122,33 @@ def read_page(page: str):
             yield here, None, False
 
 
-def page_profile(page: str | None) -> dict[str, list[int]]:
-    """For each element path of a page: how often it occurs, its characters, and those in links."""
-    seen: dict[str, list[int]] = {}
-    last = None
-    for element, text, link in read_page(page or ""):
-        if element is None:
-            continue
-        row = seen.setdefault(element.path, [0, 0, 0])
-        if text is None:
-            row[0] += element is not last
-            last = element
-        else:
-            n = len(text.strip())
-            row[1] += n
-            row[2] += n * link
-    return seen
+def page_elements(nodes: list) -> list[Element]:
+    """All elements of a page that was read, each after the one that holds it."""
+    found, seen = [], set()
+    for element, _, _ in nodes:
+        new = []
+        while element and element not in seen:
+            seen.add(element)
+            new.append(element)
+            element = element.above
+        found += reversed(new)
+    return found
+
+
+def content_holders(nodes: list, elements: list[Element]) -> list[Element]:
+    """The innermost element with more than half of a page's text outside furniture and links, and those that hold it."""
+    furniture, chars = {None: False}, dict.fromkeys([None, *elements], 0)
+    for e in elements:
+        furniture[e] = furniture[e.above] or e.hidden
+    for element, text, link in nodes:
+        if text and not link and not furniture[element]:
+            chars[element] += len(text.strip())
+    for e in reversed(elements):
+        chars[e.above] += chars[e]
+    found = [e for e in elements if 2 * chars[e] > chars[None] and e.tag in HOLDERS][-1:]
+    while found and found[-1].above:
+        found.append(found[-1].above)
+    return found
 
 
 def text_token(element: Element | None, text: str) -> int:
@@ -144,11 +157,37 @@ def text_token(element: Element | None, text: str) -> int:
     return int.from_bytes(hashlib.blake2b(key.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def main_text(page: str | None, link_slots: set[str], template_texts: set[int] = frozenset()) -> str:
+def page_tokens(page: str | None) -> list[dict]:
+    """Each token of a page with how often it occurs: elements by path, with their characters and those in links, and the texts in them."""
+    nodes = list(read_page(page or ""))
+    elements: dict[str, list[int]] = {}
+    texts: Counter = Counter()
+    for e in page_elements(nodes):
+        elements.setdefault(e.path, [0, 0, 0])[0] += 1
+    for element, text, link in nodes:
+        if element and text and (n := len(text.strip())):
+            elements[element.path][1] += n
+            elements[element.path][2] += n * link
+            texts[element.path, text_token(element, text)] += 1
+    return ([{"path": p, "times": a, "chars": b, "linked": c} for p, (a, b, c) in elements.items()]
+            + [{"path": p, "text": t, "times": n} for (p, t), n in texts.items()])
+
+
+def main_text(page: str | None, link_slots: set[str] = frozenset(), fixed_texts: set[int] = frozenset()) -> str:
     """The text of a page without furniture.
 
-    ``link_slots`` are template paths that hold links on this host, ``template_texts`` the tokens of its template's texts.
+    ``link_slots`` are template paths that hold links on this host, ``fixed_texts`` the tokens of texts that its template fixes.
     """
+    nodes = list(read_page(page or ""))
+    elements = page_elements(nodes)
+    holders = content_holders(nodes, elements)
+    content, keeps = {None: False}, {None: True}
+    for e in elements:
+        content[e] = content[e.above] or e in holders[:1]
+        by_name = e.hidden or e.hinted and not e.holds_main and e not in holders
+        linked = e.path in link_slots and not e.main and not content[e] and e not in holders
+        keeps[e] = keeps[e.above] and not by_name and not linked
+
     blocks: list[tuple[bool, str]] = []
     parts: list[str] = []
     inside = False
@@ -159,62 +198,44 @@ def main_text(page: str | None, link_slots: set[str], template_texts: set[int] =
             blocks.append((inside, text))
         parts.clear()
 
-    for element, text, _ in list(read_page(page or "")):
+    for element, text, _ in nodes:
         if text is None:
             close()
-            inside = bool(element and element.main)
-        elif not (element and (element.furniture or not element.main and any(element.path == s or element.path.startswith(s + "/") for s in link_slots))
-                  or template_texts and text_token(element, text) in template_texts):
+        elif keeps[element] and (content[element] or element and element.main or not fixed_texts or text_token(element, text) not in fixed_texts):
             parts.append(text)
-            inside = bool(element and element.main)
+        inside = bool(element and element.main)
     close()
-    only_main = any(main for main, _ in blocks)
+    in_main = sum(len(text) for main, text in blocks if main)
+    only_main = 2 * in_main >= sum(len(text) for _, text in blocks)
     return "\n\n".join(text for main, text in blocks if main or not only_main)
 
 
-def host_templates(pages: DataFrame, share: float = 0.5, least_pages: int = 5, most_linked: float = 0.6) -> DataFrame:
-    """``host`` and ``link_slots``: template paths whose text stands mostly in links.
+def host_templates(pages: DataFrame, share: float = 0.8, most_linked: float = 0.6) -> DataFrame:
+    """``host``, ``link_slots`` (template paths whose text stands mostly in links) and ``fixed_texts``.
 
-    ``pages`` has page_id, host and html.  A class of paths belongs to the template if it is
-    on at least ``share`` of the pages of a host that has ``least_pages`` pages or more.
+    ``pages`` has host and html.  A token belongs to the template if it is on at least
+    ``share`` of the different pages of its host.  A text is fixed if its element is in the
+    same class; that takes two pages, since a single one does not tell what varies.
     """
-    kind = pa.list_(pa.struct([("path", pa.string()), ("times", pa.int64()), ("chars", pa.int64()), ("linked", pa.int64())]))
-
-    @F.arrow_udf("array<struct<path:string,times:bigint,chars:bigint,linked:bigint>>")
-    def profile(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"path": p, "times": a, "chars": b, "linked": c} for p, (a, b, c) in page_profile(t.as_py()).items()]
-                         for t in texts], kind)
+    fields = [("path", pa.string()), ("text", pa.int64()), ("times", pa.int64()), ("chars", pa.int64()), ("linked", pa.int64())]
 
-    n_pages = pages.groupBy("host").agg(F.count("*").alias("n_pages"))
-    tokens = pages.select("page_id", "host", F.inline(profile("html")))
-    vectors = tokens.groupBy("host", "path").agg(
-        F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"), F.count("*").alias("on_pages"),
-        F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
-    classes = vectors.groupBy("host", "vector").agg(F.first("on_pages").alias("on_pages"), F.collect_list(F.struct("path", "chars", "linked")).alias("members"))
-    template = (classes.join(n_pages, "host").where((F.col("n_pages") >= least_pages) & (F.col("on_pages") >= share * F.col("n_pages")))
-                .select("host", F.inline("members")))
-    return template.where((F.col("chars") > 0) & (F.col("linked") > most_linked * F.col("chars"))).groupBy("host").agg(F.collect_set("path").alias("link_slots"))
-
-
-def repeated_texts(pages: DataFrame, share: float = 0.8, least_pages: int = 5) -> DataFrame:
-    """``host`` and ``template_texts``: tokens that occur equally often on ``share`` of the different pages of a host.
-
-    Copies of a page count once, as they do not tell what varies.
-    """
-    kind = pa.list_(pa.struct([("token", pa.int64()), ("times", pa.int64())]))
-
-    @F.arrow_udf("array<struct<token:bigint,times:bigint>>")
+    @F.arrow_udf("array<struct<path:string,text:bigint,times:bigint,chars:bigint,linked:bigint>>")
     def tokens(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"token": k, "times": n} for k, n in Counter(
-            text_token(e, t) for e, t, _ in read_page(page.as_py() or "") if t and t.strip()).items()] for page in texts], kind)
-
-    content = F.xxhash64("html").alias("content")
-    n_pages = pages.select("host", content).distinct().groupBy("host").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= least_pages)
-    found = pages.select("host", content, F.inline(tokens("html"))).distinct().groupBy("host", "token").agg(
-        F.count("*").alias("on_pages"), F.min("times").alias("least"), F.max("times").alias("most"))
-    found = found.where((F.col("least") == F.col("most")) & (F.col("on_pages") >= share * least_pages))
-    return (found.join(n_pages, "host").where(F.col("on_pages") >= share * F.col("n_pages"))
-            .groupBy("host").agg(F.collect_set("token").alias("template_texts")))
+        return pa.array([page_tokens(t.as_py()) for t in texts], pa.list_(pa.struct(fields)))
+
+    paged = pages.select("host", F.xxhash64("html").alias("page"), "html")
+    n_pages = paged.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
+    found = paged.select("host", "page", F.inline(tokens("html"))).withColumn("place", F.xxhash64("path"))
+    found = found.withColumn("path", F.when(F.col("text").isNull(), F.col("path"))).distinct()  # copies of a page tell nothing
+    vectors = found.groupBy("host", "place", "text").agg(
+        F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("on_pages"), F.first("path").alias("path"),
+        F.sum("chars").alias("chars"), F.sum("linked").alias("linked")).where("text is null or on_pages > 1")
+    template = materialize(vectors.join(n_pages, "host").where(F.col("on_pages") >= share * F.col("n_pages")), pages.sparkSession, "page-classes")
+    elements = template.where("text is null")
+    slots = elements.where((F.col("chars") > 0) & (F.col("linked") > most_linked * F.col("chars"))).groupBy("host").agg(F.collect_set("path").alias("link_slots"))
+    fixed = (template.where("text is not null").join(elements.select("host", "place", "vector"), ["host", "place", "vector"], "left_semi")
+             .groupBy("host").agg(F.collect_set("text").alias("fixed_texts")))
+    return slots.join(fixed, "host", "full")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -224,13 +245,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     count as those of one nameless host.
     """
     hosted = pages.select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host"))
-    templates = materialize(host_templates(hosted).join(repeated_texts(hosted), "host", "full"), pages.sparkSession, "page-templates")
+    templates = materialize(host_templates(hosted), pages.sparkSession, "page-templates")
 
     @F.arrow_udf("string")
     def text_of(html: pa.Array, slots: pa.Array, texts: pa.Array) -> pa.Array:
         return pa.array([main_text(h.as_py(), set(s.as_py() or ()), set(t.as_py() or ())) for h, s, t in zip(html, slots, texts)], pa.string())
 
-    return (hosted.join(templates, "host", "left").select("page_id", "url", text_of("html", "link_slots", "template_texts").alias("text"))
+    return (hosted.join(templates, "host", "left").select("page_id", "url", text_of("html", "link_slots", "fixed_texts").alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))
 
 

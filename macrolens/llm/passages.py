@@ -3,7 +3,8 @@
 A difference cover is a set of residues modulo a period such that any two positions reach
 a pair of them by the same small step.  So it is enough to hash short windows at cover
 positions: two equal long windows share an aligned anchor, wherever they begin.  Windows
-around anchors that occur more than once are then extended to full length and compared.
+around anchors that occur more than once are then extended to full length and compared by
+64-bit hashes of their words.
 """
 
 from __future__ import annotations

@@ -261,7 +261,44 @@ def test_text_on_every_page_of_a_host_is_removed(spark):
     '<article>Text<div class="comments"><article class="comment">Nice!</article></div></article>',
     '<main>Text<div class="related">More</div></main>'])
 def test_names_do_not_hide_the_main_text(page):
-    assert html.main_text(page, set()) == "Text"
+    assert html.main_text(page) == "Text"
+
+
+def test_what_articles_of_a_host_have_in_common_stays(spark):
+    """Made-up pages with equal headings and words between words, beside notices without telling names."""
+    text = lambda k: [sentence(k, 30), f"{sentence(k + 50, 2)} and {sentence(k + 90, 2)}", "Background", "Share of trade", sentence(k + 130, 40)]
+    page = lambda k: ('<body class="x"><div class="site-header">Site</div><div class="q1"><p>We use <b>small</b> files.</p></div><div class="body {}">'
+                      '<p>{}</p><p><b>{}</b> and <i>{}</i></p><h2>{}</h2><h2 class="share">{}</h2><p>{}</p></div>'
+                      '<div class="related-posts">More {}</div><div class="site-footer">{}</div></body>').format(
+                          "no-sidebar", text(k)[0], *text(k)[1].split(" and "), *text(k)[2:], k, k)
+    for n in (2, 6):
+        rows = [(k, "http://h.example/", page(k)) for k in range(n)]
+        got = html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+        assert {r.page_id: r.text for r in got} == {k: "\n\n".join(text(k)) for k in range(n)}
+
+
+@pytest.mark.parametrize("page, want", [
+    (f'<div class="text"><p>{"word " * 50}</p></div><article><p>Teaser</p></article>', ("word " * 50).strip() + "\n\nTeaser"),
+    ('<article><h2 class="share">Share</h2><p>Text of it</p></article><div class="cookie-banner">Accept</div>', "Share\n\nText of it"),
+    ("<div>" * 5000 + "deep" + "</div>" * 10, "deep"), ("<span>" * 5000 + "deep", "deep")])
+def test_text_goes_by_where_most_of_it_is(page, want):
+    assert html.main_text(page) == want
+
+
+def test_a_fixed_text_is_one_that_fills_its_element_on_all_pages(spark):
+    """Against a plain count over made-up pages."""
+    random = np.random.default_rng(3)
+    made = lambda: [(f"c{random.integers(4)}", f"t{random.integers(3)}") for _ in range(random.integers(2, 7))] + [("c9", "same")]
+    pages = [made() for _ in range(4)]
+    rows = [("h", "".join(f'<div class="{c}">{t}</div>' for c, t in p)) for p in pages]
+    got = html.host_templates(spark.createDataFrame(rows + rows[:2], "host string, html string")).first()
+    want = set()
+    for c, t in {x for p in pages for x in p}:
+        of_text, of_element = [p.count((c, t)) for p in pages], [sum(x[0] == c for x in p) for p in pages]
+        if of_text == of_element and 5 * sum(map(bool, of_text)) >= 4 * len(pages):
+            element = html.Element("div", f' class="{c}"', None)
+            want.add(html.text_token(element, t))
+    assert set(got.fixed_texts) == want and want
 
 
 def test_repeated_passages_match_a_plain_search(spark):
