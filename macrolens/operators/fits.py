@@ -9,6 +9,7 @@ groups across executors.  The helpers here are the NumPy kernels and thin
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -16,23 +17,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+@lru_cache(maxsize=64)
+def _hp_factors(n: int, lamb: float) -> tuple[list[float], list[float], list[float]]:
+    """Factors L and d of ``I + lamb D'D = L diag(d) L'``: d and the two bands below L's diagonal."""
+    second = np.zeros((3, n))  # the diagonal of D'D and the two above it, each from its row's first column on
+    for shift, products in enumerate(([1.0, 4.0, 1.0], [-2.0, -2.0], [1.0])):
+        for start, value in enumerate(products):
+            second[shift, start:start + n - 2] += value
+    diagonal, near, far = (lamb * second + np.array([[1.0], [0.0], [0.0]])).tolist()
+    d, one, two = [0.0] * n, [0.0] * n, [0.0] * n
+    for i in range(n):
+        d[i] = diagonal[i] - (one[i - 1] ** 2 * d[i - 1] if i else 0) - (two[i - 2] ** 2 * d[i - 2] if i > 1 else 0)
+        one[i] = (near[i] - (one[i - 1] * two[i - 1] * d[i - 1] if i else 0)) / d[i]
+        two[i] = far[i] / d[i]
+    return d, one, two
+
+
 def hp_trend(y: np.ndarray, lamb: float = 1600.0) -> np.ndarray:
     """Hodrick-Prescott trend: the solution of ``(I + lamb D'D) t = y``.
 
-    ``D`` is the ``(n - 2) x n`` second-difference matrix.  Fewer than three
-    points are their own trend.
+    ``D`` is the ``(n - 2) x n`` second-difference matrix, so the system has five bands and is
+    solved in time and memory proportional to ``n``.  Fewer than three points are their own trend.
     """
     y = np.asarray(y, dtype=float)
     n = len(y)
     if n < 3:
         return y.copy()
-    d = np.zeros((n - 2, n))
-    idx = np.arange(n - 2)
-    d[idx, idx] = 1.0
-    d[idx, idx + 1] = -2.0
-    d[idx, idx + 2] = 1.0
-    a = np.eye(n) + lamb * (d.T @ d)
-    return np.linalg.solve(a, y)
+    d, one, two = _hp_factors(n, lamb)
+    t = y.tolist()
+    for i in range(1, n):
+        t[i] -= one[i - 1] * t[i - 1] + (two[i - 2] * t[i - 2] if i > 1 else 0)
+    for i in range(n - 1, -1, -1):
+        t[i] = t[i] / d[i] - (one[i] * t[i + 1] if i + 1 < n else 0) - (two[i] * t[i + 2] if i + 2 < n else 0)
+    return np.array(t)
 
 
 def hp_filter(df: DataFrame, keys: Sequence[str], order: str, value: str = "value",

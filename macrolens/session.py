@@ -33,8 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path and spark.sparkContext.master.startswith("local"):
         # A local master runs every task on this machine, so a fresh folder
         # here is shared by all of them; it is recorded so later jobs reuse it.
-        path = tempfile.mkdtemp(prefix="macrolens-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="macrolens-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder "
@@ -48,13 +48,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/macrolens/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext's checkpoint folder at the shared folder if unset."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(spark))
-
-
 def materialize(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back, cutting lineage."""
     path = new_run_dir(spark, job)

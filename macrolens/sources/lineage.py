@@ -1,10 +1,10 @@
 """Lineage graph tables and transitive ancestors.
 
 Nodes may be registered many times (the latest registration wins); edges are
-kept as recorded.  Ancestors are found for all nodes at once by a
-breadth-first frontier expansion: each round joins the frontier to the edge
-list and removes pairs already seen, so cycles end the loop.  Each round's
-result is checkpointed to the shared folder to cut the growing lineage.
+kept as recorded.  Ancestors are found for all nodes at once: each round joins
+the longest known paths to all known ones and so doubles their length, and
+pairs already reached are left out, so cycles end the loop.  Each round's
+result is written to the shared folder to cut the growing lineage.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrolens.session import ensure_checkpoint_dir, new_run_dir, read_table
+from macrolens.session import materialize, new_run_dir, read_table
 
 
 def current_nodes(nodes: DataFrame) -> DataFrame:
@@ -41,30 +41,18 @@ def lineage_graph_tables(spark: SparkSession, root: str, out: str | None = None)
 def ancestors(edges: DataFrame) -> DataFrame:
     """All (node, ancestor, fewest steps) pairs reachable backwards along edges."""
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    step = edges.select(F.col("target_id").alias("_t"), F.col("source_id").alias("_s")).distinct()
-    step = step.checkpoint()
-    frontier = step.select(F.col("_t").alias("node_id"), F.col("_s").alias("ancestor_id"),
-                           F.lit(1).alias("depth")).checkpoint()
-    rounds = [frontier]
-    depth = 1
-    while frontier.limit(1).count() > 0:
-        depth += 1
-        # Everything found so far is the union of the checkpointed rounds, so
-        # no round rewrites earlier results and the plan stays shallow.
-        seen = rounds[0]
-        for r in rounds[1:]:
-            seen = seen.unionByName(r)
-        frontier = (frontier.join(step, frontier["ancestor_id"] == step["_t"])
-                    .select("node_id", F.col("_s").alias("ancestor_id")).distinct()
-                    .join(seen.select("node_id", "ancestor_id"), ["node_id", "ancestor_id"],
-                          "left_anti")
-                    .withColumn("depth", F.lit(depth))).checkpoint()
-        rounds.append(frontier)
-    out = rounds[0]
-    for r in rounds[1:]:
-        out = out.unionByName(r)
-    return out
+    keys = ["node_id", "ancestor_id"]
+    reached = materialize(edges.select(F.col("target_id").alias("node_id"), F.col("source_id").alias("ancestor_id"), F.lit(1).alias("depth")).distinct(),
+                          spark, "ancestors")
+    known = 1  # pairs up to this many steps apart are complete
+    while not (ends := reached.where(F.col("depth") == known)).isEmpty():
+        # A shortest path of up to twice the length passes a node exactly ``known`` steps back.
+        rest = reached.select(F.col("node_id").alias("ancestor_id"), F.col("ancestor_id").alias("further"), F.col("depth").alias("more"))
+        longer = (ends.join(rest, "ancestor_id").groupBy("node_id", F.col("further").alias("ancestor_id"))
+                  .agg((F.min("more") + known).alias("depth")).join(reached.select(*keys), keys, "left_anti"))
+        reached = materialize(reached.unionByName(longer), spark, "ancestors")
+        known *= 2
+    return reached
 
 
 def lineage_ancestors(spark: SparkSession, root: str) -> DataFrame:

@@ -187,6 +187,23 @@ def test_ancestors_end_on_cycles_and_count_fewest_steps(spark):
     assert got[("a", "a")] == 3 and got[("d", "d")] == 1
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_ancestors_of_random_graphs_equal_a_walk_from_each_node(spark, seed):
+    random = np.random.default_rng(seed)
+    edges = [(f"n{a}", f"n{b}") for a, b in random.integers(0, 30, (35, 2))] + [(f"c{k}", f"c{k + 1}") for k in range(21)]
+    above, want = {}, set()
+    for source, target in edges:
+        above.setdefault(target, set()).add(source)
+    for node in above:
+        now, depth, seen = above[node], 1, {}
+        while now:
+            seen |= dict.fromkeys(now, depth)
+            now, depth = {s for n in now for s in above.get(n, ())} - seen.keys(), depth + 1
+        want |= {(node, a, d) for a, d in seen.items()}
+    got = lineage.ancestors(spark.createDataFrame(edges + edges[:3], "source_id string, target_id string"))
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_latest_readings_stream_handles_late_rows_and_restart(spark):
     base = tempfile.mkdtemp(prefix="stream-test-", dir=spark.conf.get("spark.checkpoint.dir"))
     schema = "entity_id long, series_id string, observation_date date, value double"

@@ -44,6 +44,20 @@ def test_hp_trend_solves_the_normal_equations():
     assert np.allclose(fits.hp_trend(np.array([1.0, 5.0])), [1.0, 5.0])
 
 
+@pytest.mark.parametrize("n", [3, 4, 5, 6, 300])
+def test_hp_trend_equals_the_dense_solution(n):
+    y = np.random.default_rng(n).normal(size=n).cumsum()
+    d = np.diff(np.eye(n), 2, axis=0)
+    assert np.allclose(fits.hp_trend(y, 1600.0), np.linalg.solve(np.eye(n) + 1600 * d.T @ d, y))
+
+
+def test_hp_trend_of_a_very_long_series():
+    y = np.random.default_rng(0).normal(size=200_000)
+    t = fits.hp_trend(y)
+    second = np.diff(t, 2)
+    assert np.allclose(t + 1600 * np.convolve(second, [1, -2, 1]), y)
+
+
 def test_hp_filter_trend_matches_numpy_per_series(spark, root):
     got = signals.hp_filter_trend(spark, root).toPandas()
     for _, g in got.groupby(["entity_id", "series_id"]):
