@@ -5,11 +5,11 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.feature import VectorAssembler
 
 from macrolens.functions.stats import betainc, f_test_p, pearson_p
-from macrolens.operators import fits, forecasting
+from macrolens.operators import fits, forecasting, kmeans
 from macrolens.plans import correlation, recession, regimes, signals
+from macrolens.sources import models
 
 
 def test_incomplete_beta_closed_forms():
@@ -276,9 +276,45 @@ def test_fits_go_on_until_they_converge(spark):
     x = rng.normal(size=(600, 2))
     rows = spark.createDataFrame([(float(a), float(b), int(a + b + e > 0)) for (a, b), e in zip(x, rng.normal(size=600))],
                                  "a double, b double, label int").coalesce(1)
-    data = VectorAssembler(inputCols=["a", "b"], outputCol="_v").transform(rows)
-    centers = np.array(regimes.fit_kmeans(data, 4, 1, max_iter=1).clusterCenters())
+    centers = kmeans.fit(rows, ["a", "b"], 4, starts=1)
     nearest = ((x[:, None] - centers) ** 2).sum(2).argmin(1)
     assert np.allclose(centers, [x[nearest == k].mean(0) for k in range(4)], atol=1e-9)
     short, full = ([r.coefficient for r in recession.fit_logistic(rows, ["a", "b"], max_iter=n).collect()] for n in (1, 500))
     assert np.allclose(short, full, atol=1e-6)
+
+
+def test_the_best_start_finds_planted_clusters(spark):
+    rng = np.random.default_rng(7)
+    planted = np.array([[0, 0, 0], [9, 0, 0], [0, 9, 0], [0, 0, 9], [9, 9, 9]], float)
+    x = (planted[:, None] + rng.normal(size=(5, 200, 3))).reshape(-1, 3)
+    rows = spark.createDataFrame(x.tolist(), "a double, b double, c double").repartition(3)
+    centers = kmeans.fit(rows, ["a", "b", "c"], 5, starts=10)
+    means = x.reshape(5, 200, 3).mean(axis=1)
+    assert np.allclose(sorted(centers.tolist()), sorted(means.tolist()), atol=1e-9)
+    got = np.array(kmeans.assign(rows, ["a", "b", "c"], centers).collect())
+    far = np.sqrt(((got[:, None, :3] - centers) ** 2).sum(axis=2))
+    assert (got[:, 3] == far.argmin(axis=1)).all() and np.allclose(got[:, 4], far.min(axis=1))
+
+
+def test_fewer_distinct_rows_than_clusters(spark):
+    rows = spark.createDataFrame([(1.0,), (1.0,), (5.0,)], "a double")
+    assert set(kmeans.fit(rows, ["a"], 4).ravel()) == {1.0, 5.0}
+
+
+def test_stored_regimes_name_later_months_without_a_fit(spark, root, monkeypatch):
+    first = regimes.assign_regimes_from_stored_fit(spark, root).toPandas()
+    fitted = first[first.fitted]
+    assert 0 < len(fitted) < len(first) and (fitted.month < pd.Timestamp("2023-01-01").date()).all()
+    rows = regimes.regime_feature_panel(spark, root).where("complete").toPandas().merge(first, on=["entity_id", "month"])
+    x, old = rows[regimes.FEATURES].to_numpy(float), rows.fitted.to_numpy()
+    scale = x[old].std(axis=0)
+    z = (x - x[old].mean(axis=0)) / np.where(scale == 0, 1, scale)
+    centers = np.array([z[old & (rows.cluster == c)].mean(axis=0) for c in range(4)])
+    far = np.sqrt(((z[:, None] - centers) ** 2).sum(axis=2))
+    assert (rows.cluster == far.argmin(axis=1)).all() and np.allclose(rows.distance, far.min(axis=1))
+
+    version = regimes.store_regimes(spark, regimes.fit_regimes(spark, root, starts=2))
+    monkeypatch.setattr(kmeans, "fit", lambda *_, **__: pytest.fail("a stored fit needs no other"))
+    assert regimes.assign_regimes_from_stored_fit(spark, root, version=version).count() == len(first)
+    with pytest.raises(models.ModelNotFound):
+        regimes.assign_regimes_from_stored_fit(spark, root, version="none")
