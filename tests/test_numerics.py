@@ -8,7 +8,7 @@ import pytest
 
 from macrolens.functions.stats import betainc, f_test_p, pearson_p
 from macrolens.operators import fits, forecasting, kmeans
-from macrolens.plans import correlation, recession, regimes, signals
+from macrolens.plans import conditions, correlation, recession, regimes, signals
 from macrolens.sources import models
 
 
@@ -318,3 +318,16 @@ def test_stored_regimes_name_later_months_without_a_fit(spark, root, monkeypatch
     assert regimes.assign_regimes_from_stored_fit(spark, root, version=version).count() == len(first)
     with pytest.raises(models.ModelNotFound):
         regimes.assign_regimes_from_stored_fit(spark, root, version="none")
+
+
+def test_rolling_z_equals_each_window_scored_alone():
+    x = np.random.default_rng(3).normal(5, 2, size=(300, 3))
+    x[40:90, 0], x[:150, 1], x[:, 2] = np.nan, 0.1, 1e6 + x[:, 2] / 1e3
+    got = conditions.rolling_z(x, window=50, min_periods=20)
+    for i in range(len(x)):
+        for c in range(3):
+            seen = x[max(0, i - 49):i + 1, c]
+            seen = seen[~np.isnan(seen)]
+            known = not np.isnan(x[i, c]) and len(seen) >= 20 and np.ptp(seen) > 0
+            want = (x[i, c] - seen.mean()) / seen.std(ddof=1) if known else np.nan
+            assert np.isclose(got[i, c], want, rtol=1e-6, atol=1e-6, equal_nan=True)
