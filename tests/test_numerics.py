@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from macrolens.functions.stats import betainc, f_test_p, pearson_p
-from macrolens.operators import fits, forecasting, kmeans
+from macrolens.operators import fits, forecasting, kmeans, silhouette
 from macrolens.plans import conditions, correlation, recession, regimes, signals
 from macrolens.sources import models
 
@@ -331,3 +331,13 @@ def test_rolling_z_equals_each_window_scored_alone():
             known = not np.isnan(x[i, c]) and len(seen) >= 20 and np.ptp(seen) > 0
             want = (x[i, c] - seen.mean()) / seen.std(ddof=1) if known else np.nan
             assert np.isclose(got[i, c], want, rtol=1e-6, atol=1e-6, equal_nan=True)
+
+
+def test_distances_between_blocks_count_for_both_sides():
+    x, y = np.random.default_rng(8).normal(size=(7, 2)), np.random.default_rng(9).normal(size=(5, 2))
+    in_x, in_y = np.eye(2)[[0, 1, 0, 1, 1, 0, 0]], np.eye(2)[[1, 1, 0, 0, 1]]
+    apart = np.sqrt(((x[:, None] - y) ** 2).sum(axis=2))
+    of_x, of_y = silhouette.distance_sums(x, y, in_x, in_y, False, chunk=3)
+    assert np.allclose(of_x, apart @ in_y) and np.allclose(of_y, apart.T @ in_x)
+    within = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
+    assert np.allclose(silhouette.distance_sums(x, x, in_x, in_x, True, chunk=3)[0], within @ in_x)
