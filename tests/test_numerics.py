@@ -360,3 +360,16 @@ def test_distances_between_blocks_count_for_both_sides():
     assert np.allclose(of_x, apart @ in_y) and np.allclose(of_y, apart.T @ in_x)
     within = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
     assert np.allclose(silhouette.distance_sums(x, x, in_x, in_x, True, chunk=3)[0], within @ in_x)
+
+
+def test_kmeans_needs_few_scans_of_the_whole_table(spark, monkeypatch):
+    scans, kmeans_total = [], kmeans.total_sums
+    monkeypatch.setattr(kmeans, "total_sums", lambda rows, centers: (
+        scans.append(len(centers)) if not isinstance(rows, np.ndarray) else None) or kmeans_total(rows, centers))
+    # One even cloud has no natural clusters, so plain rounds creep: some starts need well over a hundred.
+    x = np.random.default_rng(11).uniform(size=(40_000, 2))
+    rows = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b"])).repartition(3)
+    centers = kmeans.fit(rows, ["a", "b"], 4, starts=6, sample_rows=2000)
+    nearest = ((x[:, None] - centers) ** 2).sum(2).argmin(1)
+    assert np.allclose(centers, [x[nearest == k].mean(0) for k in range(4)], atol=1e-9)
+    assert len(scans) < 25
