@@ -126,16 +126,11 @@ def history_stats(spark: SparkSession, root: str, last: int = 120, min_count: in
     """
     st = stationary if stationary is not None else conditions.stationary_panel(spark, root)
     series = [s for _, s in catalog.SCENARIO_FIELDS]
-    long = st.unpivot([E, M], series, "series_id", "value").where(F.col("value").isNotNull())
-    rank = F.row_number().over(Window.partitionBy(E, "series_id").orderBy(F.col(M).desc()))
-    tail = long.withColumn("_r", rank).where(F.col("_r") <= last)
-    stats = tail.groupBy(E, "series_id").agg(F.count(F.lit(1)).alias("n"),
-                                             F.avg("value").alias("m"),
-                                             F.stddev_samp("value").alias("s"))
-    ok = F.col("n") >= min_count
-    return stats.groupBy(E).agg(
-        *[F.max(F.when((F.col("series_id") == s) & ok, F.col("m"))).alias(f"m_{s}") for s in series],
-        *[F.max(F.when((F.col("series_id") == s) & ok, F.col("s"))).alias(f"s_{s}") for s in series])
+    newest = Window.partitionBy(E).orderBy(F.col(M).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    tail = st.select(E, *series, *[F.count(s).over(newest).alias(f"_n_{s}") for s in series]).select(
+        E, *[F.when(F.col(f"_n_{s}") <= last, F.col(s)).alias(s) for s in series])
+    stats = [(kind, of, s) for kind, of in (("m", F.avg), ("s", F.stddev_samp)) for s in series]
+    return tail.groupBy(E).agg(*[F.when(F.count(s) >= min_count, of(s)).alias(f"{kind}_{s}") for kind, of, s in stats])
 
 
 def _scored_conditions(sc: DataFrame, stats: DataFrame) -> DataFrame:

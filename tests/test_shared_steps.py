@@ -37,3 +37,17 @@ def test_months_are_reduced_before_the_rows_of_an_entity_meet(spark):
         (1, dt.date(2020, 1, 1), 6.0, 1.0), (1, dt.date(2020, 2, 1), None, None), (1, dt.date(2020, 3, 1), None, None), (2, dt.date(2020, 1, 1), None, None)]
     after_last_shuffle = panel.monthly_panel(obs)._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
     assert "Aggregate" not in after_last_shuffle
+
+
+def test_history_stats_take_the_last_values_in_one_shuffle(spark):
+    series = [s for _, s in catalog.SCENARIO_FIELDS]
+    values = [None if i % 3 == 0 else float(i * i) for i in range(240)]
+    few = [float(i) if i < 35 else None for i in range(240)]
+    rows = [(1, month(i), values[i], *[few[i]] * (len(series) - 1)) for i in range(240)]
+    table = spark.createDataFrame(rows, f"entity_id long, month date, {', '.join(s + ' double' for s in series)}")
+    stats = scenarios.history_stats(spark, "", stationary=table)
+    last = [v for v in values if v is not None][-120:]
+    row = stats.first()
+    assert row[f"m_{series[0]}"] == pytest.approx(np.mean(last)) and row[f"s_{series[0]}"] == pytest.approx(np.std(last, ddof=1))
+    assert row[f"m_{series[1]}"] is None and row[f"s_{series[1]}"] is None
+    assert scenarios.history_stats(spark, "", stationary=table)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
