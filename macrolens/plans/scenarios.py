@@ -173,11 +173,13 @@ OVERRIDE = ["t10y2y", "unrate", "fedfunds", "cpi_yoy", "gdp_yoy"]
 
 
 def _scenario_recession(spark: SparkSession, root: str, sc: DataFrame) -> DataFrame:
-    labelled = recession.labelled_rows(spark, root)
+    # Written once: the fit and each entity's latest month read the same rows.
+    feat = recession.recession_labels(recession.feature_panel(spark, root)).drop("USREC")
+    feat = materialize(recession.complete_rows(feat), spark, "scenario_features")
+    labelled = feat.where(F.col("label").isNotNull())
     params = None
     if labelled.limit(1).count() > 0:
-        params = recession.train_and_store(spark, root)[1].collect()
-    feat = recession.recession_features(spark, root).na.drop(subset=recession.FEATURES)
+        params = recession.train_and_store(spark, root, rows=labelled)[1].collect()
     latest = feat.groupBy(E).agg(F.max_by(F.struct(*recession.FEATURES), M).alias("_f"))
     j = sc.join(latest, E, "left")
     cols = [F.col(f) if f in OVERRIDE else F.col(f"_f.{f}") for f in recession.FEATURES]

@@ -39,6 +39,15 @@ def test_months_are_reduced_before_the_rows_of_an_entity_meet(spark):
     assert "Aggregate" not in after_last_shuffle
 
 
+def test_scenario_recession_builds_the_features_once(spark, monkeypatch, feature_rows):
+    calls = counted(monkeypatch, recession, "feature_panel", feature_rows)
+    asked = spark.createDataFrame([(7, 1, 0.5, 4.0, 2.0, 2.0, 2.0), (8, 3, 0.5, 4.0, 2.0, 2.0, 2.0)],
+                                  "scenario_id long, entity_id long, t10y2y double, unrate double, fedfunds double, cpi_yoy double, gdp_yoy double")
+    found = {r.scenario_id: r for r in scenarios._scenario_recession(spark, "", asked).collect()}
+    assert 0 < found[7].probability < 1 and found[8].band == "unknown"
+    assert len(calls) == 1
+
+
 def test_history_stats_take_the_last_values_in_one_shuffle(spark):
     series = [s for _, s in catalog.SCENARIO_FIELDS]
     values = [None if i % 3 == 0 else float(i * i) for i in range(240)]
