@@ -60,3 +60,12 @@ def test_history_stats_take_the_last_values_in_one_shuffle(spark):
     assert row[f"m_{series[0]}"] == pytest.approx(np.mean(last)) and row[f"s_{series[0]}"] == pytest.approx(np.std(last, ddof=1))
     assert row[f"m_{series[1]}"] is None and row[f"s_{series[1]}"] is None
     assert scenarios.history_stats(spark, "", stationary=table)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_model_store_reads_the_labelled_rows_once(spark, monkeypatch, feature_rows):
+    monkeypatch.setattr(recession, "feature_panel", lambda *_: feature_rows)
+    labelled = recession.labelled_rows(spark, "")
+    calls = counted(monkeypatch, recession, "labelled_rows", labelled)
+    monkeypatch.setattr(forecast, "calibration_summary", lambda *_: spark.range(1))
+    assert store.model_store(spark, "").count() == 3
+    assert len(calls) == 1
