@@ -8,7 +8,7 @@ import pytest
 
 from macrolens.functions.stats import betainc, f_test_p, pearson_p
 from macrolens.operators import fits, forecasting, kmeans, silhouette
-from macrolens.plans import conditions, correlation, recession, regimes, signals
+from macrolens.plans import conditions, correlation, forecast, recession, regimes, signals
 from macrolens.sources import models
 
 
@@ -204,6 +204,11 @@ def test_holt_winters_follows_a_seasonal_trend():
     assert np.allclose(hi - yhat, 1.96 * errors.std(ddof=1) * np.sqrt([1, 2, 3, 4]), rtol=1e-12)
 
 
+def test_empty_months_take_an_earlier_value_for_as_long_as_the_limit():
+    got = forecast.carried(np.array([5, 6, 11]), np.array([1.0, 2.0, 3.0]), 3)
+    assert got.tolist() == [1, 2, 2, 2, 2, 3]  # month 10 is left out
+
+
 def test_trend_seasonal_recovers_a_line():
     days = np.arange(0, 3650, 30.0)
     y = 10 + 0.01 * days
