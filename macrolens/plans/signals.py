@@ -41,7 +41,12 @@ def sahm_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def sahm_columns(obs: DataFrame) -> DataFrame:
     """The signal panel of :func:`sahm_panel` from any observation rows."""
-    wide = panel.monthly_panel(obs, SAHM_SERIES)
+    return sahm_from_means(panel.monthly_means_wide(obs, SAHM_SERIES))
+
+
+def sahm_from_means(months: DataFrame) -> DataFrame:
+    """The signal panel from the monthly means of its series."""
+    wide = panel.dense_panel(months, SAHM_SERIES)
     avg3 = windows.rolling("UNRATE", 3, [E], M, "avg")
     min12 = windows.rolling("UNRATE", 12, [E], M, "min")
     mom = F.col("PAYEMS") - F.lag("PAYEMS", 1).over(_w())

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrolens.functions.columns import rnd
+from macrolens.operators import panel
 from macrolens.plans import signals
 from macrolens.streaming import tables
 
@@ -28,7 +29,12 @@ def _bucket(c):
 
 def crossings(obs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Months where the rounded signal reaches ``threshold`` after a month below it."""
-    p = (signals.sahm_columns(obs).where(F.col("sahm").isNotNull())
+    return month_crossings(panel.monthly_means_wide(obs, signals.SAHM_SERIES), threshold)
+
+
+def month_crossings(months: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The :func:`crossings` from the monthly means of the series."""
+    p = (signals.sahm_from_means(months).where(F.col("sahm").isNotNull())
          .select(E, M, rnd("sahm", 4).alias("sahm")))
     prev = F.lag("sahm").over(Window.partitionBy(E).orderBy(M))
     out = p.withColumn("_prev", prev)
@@ -50,12 +56,13 @@ def update_alerts(spark: SparkSession, batch: DataFrame, batch_id: int, base: st
         tables.write_version(prev, f"{base}/alerts", batch_id)
         return
     history = (spark.read.parquet(store)
-               .where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
-               .join(touched.select(E), E, "left_semi"))
-    fresh = crossings(history)
+               .where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id)))
+    # An entity's rows never meet in one task: they are months before the touched entities are picked.
+    months = panel.monthly_means_wide(history, signals.SAHM_SERIES).join(touched.select(E), E, "left_semi")
+    fresh = month_crossings(months)
     new = prev.join(touched.select(E), E, "left_anti").unionByName(fresh)
     tables.write_version(new, f"{base}/alerts", batch_id)
-    added = fresh.join(prev, [E, M], "left_anti")
+    added = tables.latest_version(spark, f"{base}/alerts", before=batch_id + 1).join(prev, [E, M], "left_anti")
     (added.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{base}/log"))
 

@@ -320,6 +320,19 @@ def test_alert_stream_revises_on_late_rows_and_matches_batch(spark):
     assert {k[:2] for k in got if k[0] == 1} == {(1, days[17])}
 
 
+def test_alerts_pick_entities_after_their_rows_are_months(spark, monkeypatch):
+    """All stored vintages of an entity would otherwise meet in one task of the join."""
+    from macrolens.streaming import alerts
+    base = tempfile.mkdtemp(prefix="alert-months-", dir=spark.conf.get("spark.checkpoint.dir"))
+    rows = [(e, "UNRATE", d, 4.0 + (k > 14)) for e in (1, 2) for k, d in enumerate(months(20)) for _ in range(5)]
+    schema, seen, plain = "entity_id long, series_id string, observation_date date, value double", [], alerts.month_crossings
+    monkeypatch.setattr(alerts, "month_crossings", lambda m: seen.append(m.count()) or plain(m))
+    alerts.update_alerts(spark, spark.createDataFrame(rows, schema), 0, base)
+    assert seen == [40]
+    assert [(r.entity_id, r.month) for r in alerts.read_alerts(spark, base).orderBy("entity_id").collect()] == [(1, months(20)[16]), (2, months(20)[16])]
+    assert spark.read.parquet(f"{base}/log").count() == 2
+
+
 def test_model_store_round_trip_and_missing_model(spark):
     from macrolens.sources import models
     base = tempfile.mkdtemp(prefix="models-test-", dir=spark.conf.get("spark.checkpoint.dir"))
